@@ -95,9 +95,16 @@ def zone_wall_text(ms: Column | str, zone: str, pattern: str) -> Column:
 RFC3339_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 
 
-def rfc3339_utc_to_ms(text: Column | str) -> Column:
-    """Epoch ms of 'yyyy-MM-ddTHH:mm:ss[.fraction]Z' text; NULL for any other form."""
+def rfc3339_utc_to_timestamp(text: Column | str) -> Column:
+    """The instant of 'yyyy-MM-ddTHH:mm:ss[.fraction]Z' text; NULL for any other form.
+
+    The text carries its own zero offset, so the session time zone plays no part.
+    """
     t = _col(text)
-    body = F.regexp_replace(t, "Z$", "")
-    ntz = F.try_to_timestamp_ntz(body, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"))
-    return F.when(t.rlike(RFC3339_UTC_PATTERN), ntz_to_ms(ntz))
+    parsed = F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
+    return F.when(t.rlike(RFC3339_UTC_PATTERN), parsed)
+
+
+def rfc3339_utc_to_ms(text: Column | str) -> Column:
+    """Epoch ms (truncated) of RFC 3339 UTC text; NULL for any other form."""
+    return F.unix_millis(rfc3339_utc_to_timestamp(text))
