@@ -31,16 +31,20 @@ LATE = "late"
 DROPPED = "dropped"
 
 
-def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col: str,
+def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col: str | None,
                       delay_ms: int = 0, out: str = "watermarkMs",
                       coarse_ms: int = 60_000, initial: Column | None = None) -> DataFrame:
     """Add ``out``: the watermark each row sees on arrival.
 
     ``initial`` is an optional event time seen before the first row (for
     example the maximum of earlier micro-batches); it counts as earlier than
-    every row.
+    every row.  ``seq_col`` may be None when ``arrival_col`` alone is a total
+    order (a topic offset).
     """
-    a, s = arrival_col, seq_col
+    a = arrival_col
+    if seq_col is None:
+        df = df.withColumn("_seq", F.lit(0).cast("bigint"))
+    s = seq_col or "_seq"
     positions = (df.groupBy(a, s).agg(F.max(event_col).alias("_ev"))
                  .withColumn("_c", F.col(a) - F.pmod(F.col(a), F.lit(coarse_ms).cast("bigint"))))
     per_ms = positions.groupBy("_c", a).agg(F.max("_ev").alias("_ev_ms"))
@@ -61,7 +65,8 @@ def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col:
         parts.append(initial)
     wm = (seq_prefix.join(ms_prefix, ["_c", a]).join(bucket_prefix, "_c")
           .select(a, s, (F.greatest(*parts) - F.lit(delay_ms).cast("bigint")).alias(out)))
-    return df.join(wm, [a, s], "inner")
+    out_df = df.join(wm, [a, s], "inner")
+    return out_df.drop("_seq") if seq_col is None else out_df
 
 
 def lateness_class(wm: Column | str, end: Column | str, lateness_ms: int) -> Column:
