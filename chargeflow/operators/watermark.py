@@ -13,12 +13,14 @@ prefix maximum instead:
    the prefix over buckets runs on a table of (time span / ``coarse_ms``) rows;
 3. inside a bucket, the prefix over distinct arrival milliseconds runs on at
    most ``coarse_ms`` rows per bucket;
-4. inside one arrival millisecond, the prefix over ``seq`` runs on that
-   millisecond's distinct positions only;
+4. inside one arrival millisecond, the prefix over blocks of ``seq_block``
+   sequence numbers runs on one row per block;
+5. inside one block, the prefix over ``seq`` runs on at most ``seq_block`` rows;
 
-and the watermark of a position is the greatest of its three prefixes.  No
-stage holds more than one bucket's distinct milliseconds or one millisecond's
-positions, whatever the data volume, and the result is exact.
+and the watermark of a position is the greatest of its four prefixes.  A
+window partition holds at most one bucket's distinct milliseconds, one
+millisecond's blocks or one block's positions, so even a burst of uploads
+stamped with the same arrival millisecond is split; the result is exact.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ DROPPED = "dropped"
 
 def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col: str | None,
                       delay_ms: int = 0, out: str = "watermarkMs",
-                      coarse_ms: int = 60_000, initial: Column | None = None) -> DataFrame:
+                      coarse_ms: int = 60_000, initial: Column | None = None,
+                      seq_block: int = 65_536) -> DataFrame:
     """Add ``out``: the watermark each row sees on arrival.
 
     ``initial`` is an optional event time seen before the first row (for
@@ -45,9 +48,16 @@ def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col:
     if seq_col is None:
         df = df.withColumn("_seq", F.lit(0).cast("bigint"))
     s = seq_col or "_seq"
-    positions = (df.groupBy(a, s).agg(F.max(event_col).alias("_ev"))
-                 .withColumn("_c", F.col(a) - F.pmod(F.col(a), F.lit(coarse_ms).cast("bigint"))))
-    per_ms = positions.groupBy("_c", a).agg(F.max("_ev").alias("_ev_ms"))
+    # positions feed three prefix levels; stating the join keys' null checks here
+    # keeps the three branches identical, so Spark shuffles the raw rows once and
+    # reuses that exchange
+    bucket = F.col(a) - F.pmod(F.col(a), F.lit(coarse_ms).cast("bigint"))
+    positions = (df.where(F.col(a).isNotNull() & F.col(s).isNotNull() & bucket.isNotNull())
+                 .groupBy(a, s).agg(F.max(event_col).alias("_ev"))
+                 .withColumns({"_c": F.col(a) - F.pmod(F.col(a), F.lit(coarse_ms).cast("bigint")),
+                               "_b": F.col(s) - F.pmod(F.col(s), F.lit(seq_block).cast("bigint"))}))
+    per_block = positions.groupBy("_c", a, "_b").agg(F.max("_ev").alias("_ev_b"))
+    per_ms = per_block.groupBy("_c", a).agg(F.max("_ev_b").alias("_ev_ms"))
     per_bucket = per_ms.groupBy("_c").agg(F.max("_ev_ms").alias("_ev_c"))
 
     before = Window.unboundedPreceding
@@ -56,14 +66,18 @@ def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col:
     ms_prefix = per_ms.select(
         "_c", a, F.max("_ev_ms").over(
             Window.partitionBy("_c").orderBy(a).rowsBetween(before, -1)).alias("_p_ms"))
+    block_prefix = per_block.select(
+        "_c", a, "_b", F.max("_ev_b").over(
+            Window.partitionBy(a).orderBy("_b").rowsBetween(before, -1)).alias("_p_b"))
     seq_prefix = positions.select(
-        "_c", a, s, F.max("_ev").over(
-            Window.partitionBy(a).orderBy(s).rowsBetween(before, -1)).alias("_p_s"))
+        "_c", a, "_b", s, F.max("_ev").over(
+            Window.partitionBy(a, "_b").orderBy(s).rowsBetween(before, -1)).alias("_p_s"))
 
-    parts = [F.col("_p_c"), F.col("_p_ms"), F.col("_p_s")]
+    parts = [F.col("_p_c"), F.col("_p_ms"), F.col("_p_b"), F.col("_p_s")]
     if initial is not None:
         parts.append(initial)
-    wm = (seq_prefix.join(ms_prefix, ["_c", a]).join(bucket_prefix, "_c")
+    wm = (seq_prefix.join(block_prefix, ["_c", a, "_b"]).join(ms_prefix, ["_c", a])
+          .join(bucket_prefix, "_c")
           .select(a, s, (F.greatest(*parts) - F.lit(delay_ms).cast("bigint")).alias(out)))
     out_df = df.join(wm, [a, s], "inner")
     return out_df.drop("_seq") if seq_col is None else out_df
