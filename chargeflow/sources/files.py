@@ -33,3 +33,9 @@ def read_topic_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
+
+
+def print_stream(df: DataFrame, checkpoint: str, rows: int = 20):
+    """Start printing a stream's rows as they arrive (the console sink)."""
+    return (df.writeStream.format("console").option("numRows", rows)
+            .option("truncate", "false").option("checkpointLocation", checkpoint).start())

@@ -3,7 +3,9 @@
 ``TopicSource`` names where the messages live (a Kafka topic, a topic folder
 of JSON lines, or a stored message table), says they are JSON, and gives the
 declared schema.  ``read`` returns the decoded, append-only table of readable
-messages; ``register`` names it in the catalog so that SQL can query it.
+messages; ``register`` names it in the catalog so that SQL can query it.  A source may
+also declare which field is its event time and the watermark delay; a stream
+read from it then carries that watermark.
 Messages that are not one JSON object are set aside by ``unreadable``.
 """
 
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from chargeflow.functions import json as J
 from chargeflow.functions.schema_doc import LOOSE_SCALARS, STRICT_SCALARS, decode_fields
 from chargeflow.sources.tables import MESSAGE_SCHEMA
+from chargeflow.streaming.eventtime import promote_event_time
 
 CONNECTORS = ("table", "files", "kafka")
 
@@ -32,6 +35,8 @@ class TopicSource:
     allow_missing_fields: bool = True
     loose_numbers: bool = True
     options: dict[str, str] = field(default_factory=dict)
+    event_time: str | None = None
+    delay_seconds: int = 0
 
     def __post_init__(self) -> None:
         if self.connector not in CONNECTORS:
@@ -71,7 +76,11 @@ class TopicSource:
         return out
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        return self.decode(self.messages(spark, streaming))
+        """The decoded topic; a stream gets ``event_time`` as its watermarked column."""
+        df = self.decode(self.messages(spark, streaming))
+        if streaming and self.event_time:
+            df = promote_event_time(df, self.event_time, self.delay_seconds)
+        return df
 
     def register(self, spark: SparkSession, name: str, streaming: bool = False) -> DataFrame:
         """Register the decoded topic as the append-only table ``name``."""

@@ -1,0 +1,62 @@
+"""First-seen record per key and window, kept in Spark's state store with timers.
+
+Each ``(key, window)`` group keeps one state row: the earliest record by
+arrival seen so far.  An event-time timer is set at the window's last
+instant; when the watermark passes it, the group emits its first record and
+clears its state.  The function sees only the new rows of a group in each
+micro-batch, so memory holds one state row per open window, not the window's
+rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from chargeflow.operators.windows import with_window
+
+
+def first_seen_stream(stream: DataFrame, keys: Sequence[str], time_col: str, size_ms: int,
+                      order: Sequence[str], carry: Sequence[str],
+                      delay_seconds: int = 0) -> DataFrame:
+    """Per key and window, the record with the smallest ``order`` columns, emitted
+    once when the watermark passes the window (append mode)."""
+    windowed = with_window(stream, time_col, size_ms).withColumn(
+        "_event_ts", F.timestamp_millis(time_col)).withWatermark(
+        "_event_ts", f"{int(delay_seconds)} seconds")
+    fields = {f.name: f for f in stream.schema.fields}
+    group = [*keys, "uptTimeStart", "uptTimeEnd"]
+    kept = list(dict.fromkeys([*order, *carry]))
+    state_schema = T.StructType([fields[c] for c in kept])
+    out_schema = T.StructType(
+        [fields[k] for k in keys]
+        + [T.StructField("uptTimeStart", T.LongType()), T.StructField("uptTimeEnd", T.LongType())]
+        + [fields[c] for c in kept])
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+             ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            first = state.get
+            state.remove()
+            yield pd.DataFrame([[*key, *first]], columns=out_schema.fieldNames())
+            return
+        best = tuple(state.get) if state.exists else None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            row = pdf.sort_values(list(order), kind="stable").iloc[0]
+            cand = tuple(row[c] for c in kept)
+            if best is None or cand[:len(order)] < best[:len(order)]:
+                best = cand
+        state.update(tuple(None if pd.isna(v) else v for v in best))
+        end = int(key[-1])
+        wm = state.getCurrentWatermarkMs()
+        state.setTimeoutTimestamp(max(end - 2, wm + 1))
+
+    return windowed.groupBy(*group).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)

@@ -80,7 +80,7 @@ def test_metrics_ignore_copies_and_partitioning(spark, rows, copies, parts):
                        .collect()), key=repr)
     assert base == again
     for key in {r[2] for r in rows}:
-        m = [r for r in base if r[0] == key and r[6] is not None]
+        m = sorted((r for r in base if r[0] == key and r[6] is not None), key=lambda r: r[1])
         deltas = [r[7] for r in m if r[7] is not None]
         if m:
             assert abs(sum(deltas) - (m[-1][6] - m[0][6])) < 1e-6
