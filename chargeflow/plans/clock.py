@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.functions.time import iso_zoned_text, ms_to_timestamp, unix_time_text, zone_wall_text
+from chargeflow.functions.time import (iso_zoned_text, ms_to_timestamp, unix_time_text,
+                                       zone_wall_text)
 from chargeflow.sources import tables
 
 SHANGHAI = "Asia/Shanghai"

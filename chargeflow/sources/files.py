@@ -27,7 +27,8 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.lit(None).cast("string").alias("msgKey"), "value")
 
 
-def read_topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_topic_stream(spark: SparkSession, path: str,
+                      files_per_batch: int | None = None) -> DataFrame:
     """A topic folder as a stream of ``value`` lines, from the earliest file."""
     reader = spark.readStream.format("text")
     if files_per_batch:

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeflow.streaming.fs import child_names, write_text
+
 CHUNK = "_chunk"
 
 
@@ -45,24 +47,11 @@ class Replay:
                 .option("maxFilesPerTrigger", 1).parquet(self.data_path).drop(CHUNK))
 
 
-def _write_marker(spark: SparkSession, path: str, text: str, mtime_ms: int) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.setTimes(hpath, mtime_ms, -1)
-
-
 def _chunk_ids(spark: SparkSession, data_path: str) -> list[int]:
     """Chunk ids from the partition folder names: a listing, not a scan of the rows."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(data_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = f"{CHUNK}="
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+    return sorted(int(n[len(prefix):]) for n in child_names(spark, data_path)
+                  if n.startswith(prefix))
 
 
 def span_width(df: DataFrame, arrival: Column, batches: int) -> int:
@@ -95,6 +84,6 @@ def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int
     ids = _chunk_ids(spark, data_path)
     base = 1_000_000_000_000
     for n, cid in enumerate(ids):
-        _write_marker(spark, f"{marker_path}/chunk-{n:09d}.txt", str(cid), base + n * 1000)
+        write_text(spark, f"{marker_path}/chunk-{n:09d}.txt", str(cid), mtime_ms=base + n * 1000)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     return Replay(data_path, marker_path, schema, len(ids))
