@@ -1,0 +1,62 @@
+"""A keyed result table maintained by micro-batches: newest row per key wins.
+
+Each batch writes only its own newest row per key (a delta, named by batch
+id, so a retried batch overwrites itself).  Every ``compact_every`` batches the
+deltas since the last snapshot fold into a new snapshot, so a batch costs work
+in proportion to its own rows and a read never folds more than
+``compact_every`` deltas on top of one snapshot.  Rows whose value is a
+tombstone (a delete) stay in the table, so an older write that arrives later
+cannot bring a deleted key back; readers filter them out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chargeflow.streaming.fs import batch_ids
+
+
+class UpsertTable:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], order_col: str,
+                 schema: str, compact_every: int = 8):
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.order_col = order_col
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def _fold(self, df: DataFrame) -> DataFrame:
+        cols = [c for c in df.columns if c not in self.keys]
+        newest = F.max_by(F.struct(*cols), F.col(self.order_col))
+        return df.groupBy(*self.keys).agg(newest.alias("_n")).select(
+            *self.keys, *[F.col(f"_n.{c}").alias(c) for c in cols])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _parts(self, upto: int | None) -> list[str]:
+        """The last snapshot at or before ``upto`` and the deltas after it."""
+        snaps = [b for b in batch_ids(self.spark, f"{self.folder}/snapshot")
+                 if upto is None or b <= upto]
+        base = snaps[-1] if snaps else -1
+        deltas = [b for b in batch_ids(self.spark, f"{self.folder}/delta")
+                  if b > base and (upto is None or b <= upto)]
+        paths = [f"{self.folder}/snapshot/batch={base}"] if snaps else []
+        return paths + [f"{self.folder}/delta/batch={b}" for b in deltas]
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert one micro-batch of rows."""
+        self._fold(rows).write.mode("overwrite").parquet(f"{self.folder}/delta/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            folded = self._fold(self._read(self._parts(batch_id)))
+            folded.write.mode("overwrite").parquet(f"{self.folder}/snapshot/batch={batch_id}")
+
+    def current(self) -> DataFrame:
+        """The table as of the last applied batch."""
+        return self._fold(self._read(self._parts(None)))
