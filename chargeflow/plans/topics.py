@@ -74,29 +74,27 @@ def decode_sample_text(messages: DataFrame) -> DataFrame:
     return obj.where(F.col("t").isNotNull())
 
 
-def sample_text_window_max(spark: SparkSession, data_dir: str, size: str) -> DataFrame:
-    """Highest Hight per Name in tumbling windows of ``size`` (a SQL interval such as
-    '10 minutes'), over messages not dropped by the zero-delay watermark."""
+def sample_text_window_max(spark: SparkSession, data_dir: str, size_ms: int) -> DataFrame:
+    """Highest Hight per Name in tumbling windows of ``size_ms``, over messages not
+    dropped by the zero-delay watermark, as a windowed SQL aggregate."""
     kept = decode_sample_text(topic_rows(spark, data_dir, SAMPLE_TEXT))
-    size_ms = int(spark.sql(f"SELECT CAST(unix_millis(TIMESTAMP '1970-01-01 00:00:00 UTC' "
-                            f"+ INTERVAL {size}) AS BIGINT) AS ms").first().ms)
     wm = arrival_watermark(kept, "t", "msgOffset", None, coarse_ms=4096)
     end = window_start("t", size_ms) + size_ms
     wm.where(accepted("watermarkMs", end)).withColumn(
         "ts", F.timestamp_millis("t")).createOrReplaceTempView("sample_text_kept")
     return spark.sql(f"""
         SELECT unix_millis(window.start) AS windowStartMs, Name, max(Hight) AS maxHight
-        FROM sample_text_kept GROUP BY window(ts, '{size}'), Name""")
+        FROM sample_text_kept GROUP BY window(ts, '{size_ms} milliseconds'), Name""")
 
 
 def sample_text_ten_second_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch definition of ``sample_text_ten_second_max_job``."""
-    return sample_text_window_max(spark, data_dir, "10 seconds")
+    return sample_text_window_max(spark, data_dir, 10_000)
 
 
 def sample_text_ten_minute_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest Hight per Name in 10 minute windows, labelled by window start."""
-    return sample_text_window_max(spark, data_dir, "10 minutes")
+    return sample_text_window_max(spark, data_dir, 600_000)
 
 
 SAMPLE_TEXT_TEN_MINUTE_MAX_SQL = """
