@@ -14,7 +14,7 @@ Readers come in three strengths:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_SPACE = " \t\n\r"
@@ -44,11 +44,27 @@ def parse_object(value: Column | str) -> Column:
     return F.when(t.startswith("{"), F.try_parse_json(t))
 
 
-def quarantine_reason(value: Column | str) -> Column:
-    """'empty' or 'malformed' for a message that is not one JSON object, else NULL."""
+def with_object(df: DataFrame, value: str = "value", out: str = "obj",
+                readable_only: bool = False) -> DataFrame:
+    """Add ``out``, the parsed object of each message (NULL when it is not one JSON
+    object); with ``readable_only``, keep only the messages that are.
+
+    The parse runs inside a one-element generator.  A filter on a projected parse
+    would be pushed under the projection by the optimizer and parse every message
+    twice; filters do not pass a generator, so each message is parsed once.
+    """
+    parsed = df.select("*", F.explode_outer(F.array(parse_object(value))).alias(out))
+    return parsed.where(F.col(out).isNotNull()) if readable_only else parsed
+
+
+def quarantine_reason(value: Column | str, obj: Column | None = None) -> Column:
+    """'empty' or 'malformed' for a message that is not one JSON object, else NULL.
+
+    ``obj`` is the message's parsed object when it is already at hand.
+    """
     t = trimmed(value)
-    return (F.when(t == "", F.lit("empty"))
-            .when(parse_object(value).isNull(), F.lit("malformed")))
+    parsed = parse_object(value) if obj is None else obj
+    return F.when(t == "", F.lit("empty")).when(parsed.isNull(), F.lit("malformed"))
 
 
 def field(obj: Column, name: str) -> Column:

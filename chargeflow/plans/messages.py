@@ -32,13 +32,15 @@ CHARGING_SCHEMA = T.StructType([
 CHARGING_FIELDS = [f.name for f in CHARGING_SCHEMA.fields]
 
 
-def topic_objects(spark: SparkSession, data_dir: str, topic: str | None) -> DataFrame:
+def topic_objects(spark: SparkSession, data_dir: str, topic: str | None,
+                  readable_only: bool = False) -> DataFrame:
     """Messages of ``topic`` (all topics when None) with ``obj``: the VARIANT of a
-    message whose trimmed value is one JSON object, else NULL."""
+    message whose trimmed value is one JSON object, else NULL.  ``readable_only``
+    keeps only such messages."""
     msgs = tables.messages(spark, data_dir)
     if topic is not None:
         msgs = msgs.where(F.col("topic") == topic)
-    return msgs.withColumn("obj", J.parse_object("value"))
+    return J.with_object(msgs, readable_only=readable_only)
 
 
 def _with_fields(df: DataFrame, names: list[str]) -> DataFrame:
@@ -90,7 +92,7 @@ def charging_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charging_coerce_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose decode: numeric text and fractional integers are coerced to the declared type."""
-    df = _with_fields(topic_objects(spark, data_dir, CHARGING).where(F.col("obj").isNotNull()),
+    df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       CHARGING_FIELDS)
     return df.select("msgOffset", J.coerce_long(F.col("f_UptTimeMs")).alias("UptTimeMs"),
                      J.coerce_string(F.col("f_BillID")).alias("BillID"),
@@ -101,7 +103,7 @@ def charging_coerce_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
 def charging_mixed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charging time read from a 13-digit epoch (ms), a 10-digit epoch (s) or
     RFC 3339 UTC text; other forms and offsets are rejected."""
-    df = _with_fields(topic_objects(spark, data_dir, CHARGING).where(F.col("obj").isNotNull()),
+    df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       ["UptTimeMs"])
     v = F.col("f_UptTimeMs")
     df = df.withColumns({"_k": J.kind(v), "_t": F.try_variant_get(v, "$", "string")})
@@ -124,7 +126,7 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def bill_open_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill-open messages with the ISO open date and whole-second UTC time of day."""
-    df = _with_fields(topic_objects(spark, data_dir, BILL_OPEN).where(F.col("obj").isNotNull()),
+    df = _with_fields(topic_objects(spark, data_dir, BILL_OPEN, readable_only=True),
                       ["BillID", "PileId", "OpenDate", "OpenTime", "Tariff"])
     date_text = J.read_string(F.col("f_OpenDate"))
     time_text = J.read_string(F.col("f_OpenTime"))
@@ -157,7 +159,7 @@ def charging_cells(df: DataFrame) -> DataFrame:
 
 def charging_decode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested parts of charging messages: the cell array and the base64 firmware bytes."""
-    df = topic_objects(spark, data_dir, CHARGING).where(F.col("obj").isNotNull())
+    df = topic_objects(spark, data_dir, CHARGING, readable_only=True)
     df = charging_cells(df)
     return df.select("msgOffset", J.read_string(J.field(F.col("obj"), "BillID")).alias("BillID"),
                      "Cells", J.read_base64(J.field(F.col("obj"), "Fw")).alias("Fw"))
@@ -165,9 +167,11 @@ def charging_decode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charging_cell_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell reading of the charging messages, with its 1-based position."""
-    df = charging_cells(topic_objects(spark, data_dir, CHARGING).where(F.col("obj").isNotNull()))
+    df = charging_cells(topic_objects(spark, data_dir, CHARGING, readable_only=True))
+    # the outer form keeps Spark from adding a size(Cells) > 0 filter that would decode
+    # the cell array a second time; NULL cells, and the rows of empty arrays, drop below
     df = df.select("msgOffset", J.read_string(J.field(F.col("obj"), "BillID")).alias("BillID"),
-                   F.posexplode("Cells").alias("pos", "cell"))
+                   F.posexplode_outer("Cells").alias("pos", "cell"))
     return df.where(F.col("cell").isNotNull()).select(
         "msgOffset", "BillID", (F.col("pos") + 1).alias("cellIndex"),
         F.col("cell.v").alias("v"), F.col("cell.t").alias("t"))
@@ -175,19 +179,22 @@ def charging_cell_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_latest_soc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reported state of charge per bill, by message offset."""
-    df = _with_fields(topic_objects(spark, data_dir, CHARGING).where(F.col("obj").isNotNull()),
+    df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       ["BillID", "SOC"])
     df = df.select("msgOffset", J.read_string(F.col("f_BillID")).alias("billId"),
                    J.coerce_double(F.col("f_SOC")).alias("soc"))
-    df = df.where((F.length("billId") > 0) & F.col("soc").isNotNull())
-    latest = F.max_by(F.struct("soc", "msgOffset"), F.col("msgOffset"))
-    return df.groupBy("billId").agg(latest.alias("_l")).select(
+    # validity is decided inside the aggregate: a filter on decoded fields would be
+    # pushed under the projection and decode every message twice
+    counts = F.col("soc").isNotNull() & (F.length("billId") > 0)
+    latest = F.max_by(F.struct("soc", "msgOffset"), F.when(counts, F.col("msgOffset")))
+    out = df.groupBy("billId").agg(latest.alias("_l"))
+    return out.where(F.col("_l").isNotNull()).select(
         "billId", F.col("_l.soc").alias("soc"), F.col("_l.msgOffset").alias("msgOffset"))
 
 
 def quarantined(msgs: DataFrame) -> DataFrame:
     """Messages whose value is not one JSON object, with the reason ('empty' or 'malformed')."""
-    return (msgs.withColumn("reason", J.quarantine_reason("value"))
+    return (J.with_object(msgs).withColumn("reason", J.quarantine_reason("value", F.col("obj")))
             .where(F.col("reason").isNotNull())
             .select("msgOffset", "topic", "reason", "value"))
 
@@ -227,8 +234,8 @@ def decode_by_schema_document(spark: SparkSession, data_dir: str) -> DataFrame:
     if doc_row is None:
         raise ValueError("no schema document for topic 'charging'")
     schema, required = schema_from_document(doc_row["schemaDoc"])
-    df = topic_objects(spark, data_dir, CHARGING)
-    df = df.where(F.col("obj").isNotNull() & has_required(F.col("obj"), required))
+    df = topic_objects(spark, data_dir, CHARGING, readable_only=True)
+    df = df.where(has_required(F.col("obj"), required))
     return df.select("msgOffset", *decode_fields(F.col("obj"), schema))
 
 

@@ -66,7 +66,7 @@ def sample_epoch_sql_time_function(spark: SparkSession, data_dir: str) -> DataFr
 
 def decode_sample_text(messages: DataFrame) -> DataFrame:
     """Readable sample_text messages with RFC 3339 UTC time ``t`` (epoch ms), Name, Hight."""
-    obj = messages.withColumn("obj", J.parse_object("value")).where(F.col("obj").isNotNull())
+    obj = J.with_object(messages, readable_only=True)
     obj = obj.select("msgOffset",
                      rfc3339_utc_to_ms(J.read_string(J.field(F.col("obj"), "UptTime"))).alias("t"),
                      J.read_string(J.field(F.col("obj"), "Name")).alias("Name"),
@@ -144,7 +144,7 @@ def decode_charging_rowtime(messages: DataFrame) -> DataFrame:
     registered SQL function and exposed through the named view ``charging_rowtime``;
     ``t`` is its epoch ms, the event time."""
     spark = messages.sparkSession
-    obj = messages.withColumn("obj", J.parse_object("value")).where(F.col("obj").isNotNull())
+    obj = J.with_object(messages, readable_only=True)
     obj.select("msgOffset",
                J.long_or_digits(J.field(F.col("obj"), "UptTimeMs")).alias("UptTimeMs"),
                J.read_string(J.field(F.col("obj"), "BillID")).alias("BillID"),
@@ -189,7 +189,7 @@ def declared_charging_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_charging(messages: DataFrame) -> DataFrame:
     """Readable charging messages with the declared four fields and the epoch time as text."""
-    obj = messages.withColumn("obj", J.parse_object("value")).where(F.col("obj").isNotNull())
+    obj = J.with_object(messages, readable_only=True)
     o = F.col("obj")
     return obj.select(
         "msgOffset", J.long_or_digits(J.field(o, "UptTimeMs")).alias("UptTimeMs"),

@@ -64,7 +64,7 @@ class TopicSource:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """Readable messages decoded into the declared fields, ``msgOffset`` first."""
-        obj = messages.withColumn("obj", J.parse_object("value")).where(F.col("obj").isNotNull())
+        obj = J.with_object(messages, readable_only=True)
         scalars = LOOSE_SCALARS if self.loose_numbers else STRICT_SCALARS
         out = obj.select("msgOffset", *decode_fields(F.col("obj"), self.schema, scalars))
         if not self.allow_missing_fields:
@@ -91,5 +91,6 @@ class TopicSource:
 
 def unreadable(messages: DataFrame) -> DataFrame:
     """Messages set aside because their value is not one JSON object."""
-    return messages.withColumn("reason", J.quarantine_reason("value")).where(
-        F.col("reason").isNotNull())
+    parsed = J.with_object(messages)
+    return parsed.withColumn("reason", J.quarantine_reason("value", F.col("obj"))).where(
+        F.col("reason").isNotNull()).drop("obj")

@@ -28,3 +28,15 @@ def test_decoders_stay_in_the_jvm(spark, small_dir):
                 messages.charging_mixed_timestamps, events.events_user_day_metrics):
         p = plan(job(spark, small_dir))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_each_message_is_parsed_once(spark, small_dir):
+    from chargeflow.sources import tables
+
+    plans = {job.__name__: plan(job(spark, small_dir)) for job in (
+        messages.charging_coerce_scalars, messages.charging_decode_nested,
+        messages.charging_cell_readings, messages.decode_by_schema_document,
+        messages.bill_latest_soc)}
+    plans["quarantined"] = plan(messages.quarantined(tables.messages(spark, small_dir)))
+    for name, p in plans.items():
+        assert p.count("parseJson") == 1, name
