@@ -10,6 +10,9 @@ Readers come in three strengths:
 * loose   - numbers given as text, or with a fraction where an integer is
   declared, are coerced (``coerce_long`` ...),
 * checked - the strict-mode status of a field: absent, null, readable or bad.
+
+Every reader takes the field's VARIANT and, optionally, its precomputed JSON
+kind (see ``with_fields``).
 """
 
 from __future__ import annotations
@@ -44,6 +47,21 @@ def parse_object(value: Column | str) -> Column:
     return F.when(t.startswith("{"), F.try_parse_json(t))
 
 
+def with_fields(df: DataFrame, names: list[str], obj: str = "obj") -> DataFrame:
+    """Add ``f_<name>``, the raw VARIANT of each field, and ``k_<name>``, its JSON kind.
+
+    Kinds are their own projection, so each is computed once per message however
+    many reader branches test it.
+    """
+    df = df.withColumns({f"f_{n}": field(F.col(obj), n) for n in names})
+    return df.withColumns({f"k_{n}": kind(F.col(f"f_{n}")) for n in names})
+
+
+def read(reader, name: str) -> Column:
+    """Apply a field reader to the ``f_<name>`` / ``k_<name>`` columns of ``with_fields``."""
+    return reader(F.col(f"f_{name}"), F.col(f"k_{name}"))
+
+
 def with_object(df: DataFrame, value: str = "value", out: str = "obj",
                 readable_only: bool = False) -> DataFrame:
     """Add ``out``, the parsed object of each message (NULL when it is not one JSON
@@ -114,47 +132,47 @@ def _numeric_text(v: Column, k: Column) -> Column:
 
 # strict readers ---------------------------------------------------------
 
-def read_long(v: Column) -> Column:
+def read_long(v: Column, k: Column | None = None) -> Column:
     """A JSON integer as BIGINT; any other type gives NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return F.when(is_integer(k), F.try_variant_get(v, "$", "bigint"))
 
 
-def read_int(v: Column) -> Column:
-    k = kind(v)
+def read_int(v: Column, k: Column | None = None) -> Column:
+    k = kind(v) if k is None else k
     return F.when(is_integer(k), F.try_variant_get(v, "$", "int"))
 
 
-def read_double(v: Column) -> Column:
+def read_double(v: Column, k: Column | None = None) -> Column:
     """A JSON number as DOUBLE; text and other types give NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return F.when(is_number(k), F.try_variant_get(v, "$", "double"))
 
 
-def read_string(v: Column) -> Column:
+def read_string(v: Column, k: Column | None = None) -> Column:
     """A JSON string verbatim; other types give NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return F.when(is_string(k), _text(v))
 
 
-def read_base64(v: Column) -> Column:
+def read_base64(v: Column, k: Column | None = None) -> Column:
     """Bytes of a JSON string holding padded base64; NULL when it is not valid base64."""
-    s = read_string(v)
+    s = read_string(v, k)
     return F.when(s.rlike(BASE64_TEXT), F.try_to_binary(s, F.lit("base64")))
 
 
 # loose readers ----------------------------------------------------------
 
-def coerce_double(v: Column) -> Column:
+def coerce_double(v: Column, k: Column | None = None) -> Column:
     """A JSON number, or text holding a decimal number, as DOUBLE; else NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return (F.when(is_number(k), F.try_variant_get(v, "$", "double"))
             .when(is_string(k), _numeric_text(v, k).try_cast("double")))
 
 
-def coerce_long(v: Column) -> Column:
+def coerce_long(v: Column, k: Column | None = None) -> Column:
     """A JSON integer as is; a number with a fraction, or numeric text, truncated toward zero."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     as_decimal = F.when(is_number(k) & ~is_integer(k) & (k != "DOUBLE"),
                         F.try_variant_get(v, "$", "decimal(38,18)"))
     return (F.when(is_integer(k), F.try_variant_get(v, "$", "bigint"))
@@ -163,20 +181,20 @@ def coerce_long(v: Column) -> Column:
             .when(is_string(k), _numeric_text(v, k).try_cast("decimal(38,9)").try_cast("bigint")))
 
 
-def coerce_int(v: Column) -> Column:
-    return coerce_long(v).try_cast("int")
+def coerce_int(v: Column, k: Column | None = None) -> Column:
+    return coerce_long(v, k).try_cast("int")
 
 
-def coerce_string(v: Column) -> Column:
+def coerce_string(v: Column, k: Column | None = None) -> Column:
     """A JSON string verbatim; a number gives its JSON text; other types give NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return (F.when(is_string(k), _text(v))
             .when(is_number(k), F.to_json(v)))
 
 
-def long_or_digits(v: Column) -> Column:
+def long_or_digits(v: Column, k: Column | None = None) -> Column:
     """A JSON integer, or text of digits only, as BIGINT; else NULL."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     t = _text(v)
     return (F.when(is_integer(k), F.try_variant_get(v, "$", "bigint"))
             .when(is_string(k) & t.rlike(DIGITS_TEXT), t.try_cast("bigint")))
@@ -184,10 +202,10 @@ def long_or_digits(v: Column) -> Column:
 
 # checked readers --------------------------------------------------------
 
-def field_status(v: Column, decoded: Column) -> Column:
+def field_status(v: Column, decoded: Column, k: Column | None = None) -> Column:
     """'missing' for an absent field, 'null' for an explicit null, 'bad' when the
     value cannot be read, else 'ok'."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return (F.when(v.isNull(), F.lit("missing"))
             .when(is_null(k), F.lit("null"))
             .when(decoded.isNull(), F.lit("bad"))

@@ -44,17 +44,17 @@ def topic_objects(spark: SparkSession, data_dir: str, topic: str | None,
 
 
 def _with_fields(df: DataFrame, names: list[str]) -> DataFrame:
-    """Add one raw VARIANT column ``f_<name>`` per field, read once from ``obj``."""
-    return df.withColumns({f"f_{n}": J.field(F.col("obj"), n) for n in names})
+    """Add the raw VARIANT ``f_<name>`` and JSON kind ``k_<name>`` of each field."""
+    return J.with_fields(df, names)
 
 
 def charging_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain decode by exact field name; only the declared JSON type fills a column."""
     df = _with_fields(topic_objects(spark, data_dir, CHARGING), CHARGING_FIELDS)
-    return df.select("msgOffset", J.read_long(F.col("f_UptTimeMs")).alias("UptTimeMs"),
-                     J.read_string(F.col("f_BillID")).alias("BillID"),
-                     J.read_double(F.col("f_SOC")).alias("SOC"),
-                     J.read_double(F.col("f_HighestVoltage")).alias("HighestVoltage"))
+    return df.select("msgOffset", J.read(J.read_long, "UptTimeMs").alias("UptTimeMs"),
+                     J.read(J.read_string, "BillID").alias("BillID"),
+                     J.read(J.read_double, "SOC").alias("SOC"),
+                     J.read(J.read_double, "HighestVoltage").alias("HighestVoltage"))
 
 
 CHARGING_DECODE_SQL = """
@@ -79,8 +79,9 @@ def charging_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _with_fields(topic_objects(spark, data_dir, CHARGING), CHARGING_FIELDS)
     readers = {"UptTimeMs": J.coerce_long, "BillID": J.read_string,
                "SOC": J.coerce_double, "HighestVoltage": J.coerce_double}
-    df = df.withColumns({n: r(F.col(f"f_{n}")) for n, r in readers.items()})
-    df = df.withColumns({f"s_{n}": J.field_status(F.col(f"f_{n}"), F.col(n)) for n in readers})
+    df = df.withColumns({n: J.read(r, n) for n, r in readers.items()})
+    df = df.withColumns({f"s_{n}": J.field_status(F.col(f"f_{n}"), F.col(n), F.col(f"k_{n}"))
+                         for n in readers})
     error = F.when(F.col("obj").isNull(), F.lit("malformed"))
     for n in readers:
         s = F.col(f"s_{n}")
@@ -94,10 +95,10 @@ def charging_coerce_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose decode: numeric text and fractional integers are coerced to the declared type."""
     df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       CHARGING_FIELDS)
-    return df.select("msgOffset", J.coerce_long(F.col("f_UptTimeMs")).alias("UptTimeMs"),
-                     J.coerce_string(F.col("f_BillID")).alias("BillID"),
-                     J.coerce_double(F.col("f_SOC")).alias("SOC"),
-                     J.coerce_double(F.col("f_HighestVoltage")).alias("HighestVoltage"))
+    return df.select("msgOffset", J.read(J.coerce_long, "UptTimeMs").alias("UptTimeMs"),
+                     J.read(J.coerce_string, "BillID").alias("BillID"),
+                     J.read(J.coerce_double, "SOC").alias("SOC"),
+                     J.read(J.coerce_double, "HighestVoltage").alias("HighestVoltage"))
 
 
 def charging_mixed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,8 @@ def charging_mixed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       ["UptTimeMs"])
     v = F.col("f_UptTimeMs")
-    df = df.withColumns({"_k": J.kind(v), "_t": F.try_variant_get(v, "$", "string")})
-    k, t = F.col("_k"), F.col("_t")
+    df = df.withColumn("_t", F.try_variant_get(v, "$", "string"))
+    k, t = F.col("k_UptTimeMs"), F.col("_t")
     digits = (F.when(J.is_integer(k) & ~t.startswith("-"), t)
               .when(J.is_string(k) & t.rlike(J.DIGITS_TEXT), t))
     n = digits.try_cast("bigint")
@@ -128,18 +129,19 @@ def bill_open_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill-open messages with the ISO open date and whole-second UTC time of day."""
     df = _with_fields(topic_objects(spark, data_dir, BILL_OPEN, readable_only=True),
                       ["BillID", "PileId", "OpenDate", "OpenTime", "Tariff"])
-    date_text = J.read_string(F.col("f_OpenDate"))
-    time_text = J.read_string(F.col("f_OpenTime"))
+    df = df.withColumns({"_date": J.read(J.read_string, "OpenDate"),
+                         "_time": J.read(J.read_string, "OpenTime")})
+    date_text, time_text = F.col("_date"), F.col("_time")
     seconds = (F.regexp_extract(time_text, OPEN_TIME_TEXT, 1).cast("int") * 3600
                + F.regexp_extract(time_text, OPEN_TIME_TEXT, 2).cast("int") * 60
                + F.regexp_extract(time_text, OPEN_TIME_TEXT, 3).cast("int"))
     return df.select(
-        "msgOffset", J.read_string(F.col("f_BillID")).alias("BillID"),
-        J.read_string(F.col("f_PileId")).alias("PileId"),
+        "msgOffset", J.read(J.read_string, "BillID").alias("BillID"),
+        J.read(J.read_string, "PileId").alias("PileId"),
         F.when(date_text.rlike(ISO_DATE_TEXT),
                F.try_to_date(date_text, "yyyy-MM-dd")).alias("OpenDate"),
         F.when(time_text.rlike(OPEN_TIME_TEXT), seconds).alias("openTimeSec"),
-        J.coerce_double(F.col("f_Tariff")).alias("Tariff"))
+        J.read(J.coerce_double, "Tariff").alias("Tariff"))
 
 
 def charging_cells(df: DataFrame) -> DataFrame:
@@ -181,8 +183,8 @@ def bill_latest_soc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reported state of charge per bill, by message offset."""
     df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       ["BillID", "SOC"])
-    df = df.select("msgOffset", J.read_string(F.col("f_BillID")).alias("billId"),
-                   J.coerce_double(F.col("f_SOC")).alias("soc"))
+    df = df.select("msgOffset", J.read(J.read_string, "BillID").alias("billId"),
+                   J.read(J.coerce_double, "SOC").alias("soc"))
     # validity is decided inside the aggregate: a filter on decoded fields would be
     # pushed under the projection and decode every message twice
     counts = F.col("soc").isNotNull() & (F.length("billId") > 0)
