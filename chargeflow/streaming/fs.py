@@ -26,6 +26,12 @@ def write_text(spark: SparkSession, path: str, text: str, mtime_ms: int | None =
         fs.setTimes(hpath, mtime_ms, -1)
 
 
+def set_mtime(spark: SparkSession, path: str, mtime_ms: int) -> None:
+    """Set the modification time of one file."""
+    hpath, fs = _fs(spark, path)
+    fs.setTimes(hpath, mtime_ms, -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     hpath, fs = _fs(spark, path)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.streaming.fs import child_names, write_text
+from chargeflow.streaming.fs import child_names, set_mtime, write_text
 
 CHUNK = "_chunk"
 
@@ -41,8 +41,9 @@ class Replay:
         return data.where(F.col(CHUNK).isin(ids)).drop(CHUNK)
 
     def table_stream(self, spark: SparkSession) -> DataFrame:
-        """All chunk rows as a plain file stream (no order between files), for jobs
-        that need rows rather than arrival ranges."""
+        """All chunk rows as a plain file stream, one file per trigger, chunks in
+        arrival order (files within a chunk in any order); for jobs that use Spark's
+        own watermark on rows."""
         return (spark.readStream.schema(f"{self.schema}, {CHUNK} BIGINT")
                 .option("maxFilesPerTrigger", 1).parquet(self.data_path).drop(CHUNK))
 
@@ -85,5 +86,11 @@ def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int
     base = 1_000_000_000_000
     for n, cid in enumerate(ids):
         write_text(spark, f"{marker_path}/chunk-{n:09d}.txt", str(cid), mtime_ms=base + n * 1000)
+        # data files of a chunk get times after the previous chunk's, so a plain file
+        # stream over the data also reads the chunks in arrival order
+        part = f"{data_path}/{CHUNK}={cid}"
+        files = sorted(f for f in child_names(spark, part) if f.endswith(".parquet"))
+        for j, name in enumerate(files):
+            set_mtime(spark, f"{part}/{name}", base + n * 1_000_000 + j)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     return Replay(data_path, marker_path, schema, len(ids))
