@@ -28,6 +28,7 @@ class Replay:
     marker_path: str
     schema: str
     chunks: int
+    files: int = 0
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream of chunk markers, one chunk per micro-batch, earliest first."""
@@ -41,11 +42,13 @@ class Replay:
         return data.where(F.col(CHUNK).isin(ids)).drop(CHUNK)
 
     def table_stream(self, spark: SparkSession) -> DataFrame:
-        """All chunk rows as a plain file stream, one file per trigger, chunks in
-        arrival order (files within a chunk in any order); for jobs that use Spark's
-        own watermark on rows."""
+        """All chunk rows as a plain file stream, chunks in arrival order (files
+        within a chunk in any order), about one chunk's files per trigger; for jobs
+        that use Spark's own watermark and state on rows."""
+        per_trigger = max(1, -(-self.files // max(1, self.chunks)))
         return (spark.readStream.schema(f"{self.schema}, {CHUNK} BIGINT")
-                .option("maxFilesPerTrigger", 1).parquet(self.data_path).drop(CHUNK))
+                .option("maxFilesPerTrigger", per_trigger).parquet(self.data_path)
+                .drop(CHUNK))
 
 
 def _chunk_ids(spark: SparkSession, data_path: str) -> list[int]:
@@ -84,13 +87,15 @@ def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int
      .partitionBy(CHUNK).parquet(data_path))
     ids = _chunk_ids(spark, data_path)
     base = 1_000_000_000_000
+    files = 0
     for n, cid in enumerate(ids):
         write_text(spark, f"{marker_path}/chunk-{n:09d}.txt", str(cid), mtime_ms=base + n * 1000)
         # data files of a chunk get times after the previous chunk's, so a plain file
         # stream over the data also reads the chunks in arrival order
         part = f"{data_path}/{CHUNK}={cid}"
-        files = sorted(f for f in child_names(spark, part) if f.endswith(".parquet"))
-        for j, name in enumerate(files):
+        parts = sorted(f for f in child_names(spark, part) if f.endswith(".parquet"))
+        for j, name in enumerate(parts):
             set_mtime(spark, f"{part}/{name}", base + n * 1_000_000 + j)
+        files += len(parts)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return Replay(data_path, marker_path, schema, len(ids))
+    return Replay(data_path, marker_path, schema, len(ids), files)
