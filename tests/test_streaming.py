@@ -98,3 +98,25 @@ def test_retried_batch_leaves_result_unchanged(spark, work_dir):
     first = markers.where(F.input_file_name().contains("chunk-000000000"))
     job.process(first, 0)
     assert bag(job.result().collect()) == before
+
+
+def test_upsert_table_retries_compaction_and_deletes(spark, work_dir):
+    from chargeflow.streaming.upsert import UpsertTable
+
+    schema = "key STRING, value STRING, writeSeq BIGINT"
+    rnd = random.Random(3)
+    writes = [(rnd.choice(["a", "b", " a", "A", "c"]), rnd.choice(["x", "y", None]), seq)
+              for seq in range(60)]
+    rnd.shuffle(writes)
+    batches = [writes[i:i + 7] for i in range(0, len(writes), 7)]
+    table = UpsertTable(spark, f"{work_dir}/t", ["key"], "writeSeq", schema, compact_every=3)
+    for n, rows in enumerate(batches):
+        table.apply(spark.createDataFrame(rows, schema), n)
+        if n == 4:
+            table.apply(spark.createDataFrame(rows, schema), n)
+    newest = {}
+    for key, value, seq in writes:
+        if key not in newest or seq > newest[key][1]:
+            newest[key] = (value, seq)
+    got = {r.key: (r.value, r.writeSeq) for r in table.current().collect()}
+    assert got == newest
