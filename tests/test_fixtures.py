@@ -1,8 +1,8 @@
 """Golden tests on the example inputs of the charging telemetry jobs.
 
-Ten battery readings of one charger, 30 s apart (FX1), the same readings with
-one delayed (FX2), and three aligned charging streams (FX3).  Times are
-written in seconds and stored in ms.
+Ten battery readings of one charger, 30 s apart; the same readings with one
+delayed; and three aligned charging streams of one bill.  Times are written in
+seconds and stored in ms.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ BMS = ("ingestSeq BIGINT, arrivalMs BIGINT, id STRING, billId STRING, uptTime BI
 
 
 def readings(spark, order=TIMES, base_ms=0):
-    """FX1 rows, arriving in ``order`` (by event time in seconds)."""
+    """The ten readings, arriving in ``order`` (by event time in seconds)."""
     rows = []
     for seq, t in enumerate(order):
         i = TIMES.index(t)
@@ -35,7 +35,7 @@ def readings(spark, order=TIMES, base_ms=0):
     return spark.createDataFrame(rows, BMS)
 
 
-def test_fx1_device_metrics(spark):
+def test_ordered_readings_device_metrics(spark):
     out = by_key(device_metrics(readings(spark)), "uptTimeStart")
     assert sorted(out) == [(s * 1000,) for s in (60, 120, 180, 240, 300, 360)]
     expected = {60: (0.1, 100, "A", None), 120: (0.3, 120, "A", 0.0), 180: (0.5, 130, "B", 0.0),
@@ -48,26 +48,26 @@ def test_fx1_device_metrics(spark):
         assert row["maxKwhMeter"] == 123.0
 
 
-def test_fx1_offset_windows(spark):
+def test_ordered_readings_offset_windows(spark):
     out = window_agg(readings(spark), ["id"], "uptTime", 60_000, [F.max("soc").alias("m")],
                      offset_ms=30_000)
     got = sorted((r.uptTimeStart // 1000, r.m) for r in out.collect())
     assert got == [(90, 0.2), (150, 0.4), (210, 0.6), (270, 0.8), (330, 1.0)]
 
 
-FX2_ORDER = [110, 140, 200, 230, 260, 290, 170, 320, 350, 380]
+LATE_ORDER = [110, 140, 200, 230, 260, 290, 170, 320, 350, 380]
 
 
-def test_fx2_watermarks_seen(spark):
-    c = classify(readings(spark, FX2_ORDER), "uptTime", 60_000, ["arrivalMs", "ingestSeq"],
+def test_late_reading_watermarks_seen(spark):
+    c = classify(readings(spark, LATE_ORDER), "uptTime", 60_000, ["arrivalMs", "ingestSeq"],
                  lateness_ms=300_000)
     got = [r.watermarkMs for r in c.orderBy("arrivalMs").collect()]
     want = [None] + [t * 1000 for t in (110, 140, 200, 230, 260, 290, 290, 320, 350)]
     assert got == want
 
 
-def test_fx2_lateness_panes(spark):
-    c = classify(readings(spark, FX2_ORDER), "uptTime", 60_000, ["arrivalMs", "ingestSeq"],
+def test_late_reading_lateness_panes(spark):
+    c = classify(readings(spark, LATE_ORDER), "uptTime", 60_000, ["arrivalMs", "ingestSeq"],
                  lateness_ms=300_000)
     panes = lateness_panes(c, ["id"], "soc", "maxSoc", ["arrivalMs", "ingestSeq"])
     got = sorted((r.uptTimeStart // 1000, r.paneSeq, r.pane, r.maxSoc) for r in panes.collect())
@@ -76,15 +76,15 @@ def test_fx2_lateness_panes(spark):
                    (300, 1, "on_time", 0.9), (360, 1, "on_time", 1.0)]
 
 
-def test_fx2_without_lateness_drops_the_late_row(spark):
-    c = classify(readings(spark, FX2_ORDER), "uptTime", 60_000, ["arrivalMs", "ingestSeq"])
+def test_without_lateness_the_late_reading_is_dropped(spark):
+    c = classify(readings(spark, LATE_ORDER), "uptTime", 60_000, ["arrivalMs", "ingestSeq"])
     out = accepted_rows(c).groupBy("uptTimeStart").agg(F.max("soc").alias("m"))
     assert by_key(out, "uptTimeStart")[(120_000,)]["m"] == 0.2
     dropped = [r.uptTime for r in c.where(F.col("lateness") == "dropped").collect()]
     assert dropped == [170_000]
 
 
-def test_fx1_early_firing_ticks(spark):
+def test_ordered_readings_early_firing_ticks(spark):
     c = classify(readings(spark), "uptTime", 60_000, ["arrivalMs", "ingestSeq"])
     panes = tick_panes(accepted_rows(c), ["id"], "soc", "maxSoc", 1_000)
     got = sorted((r.uptTimeStart // 1000, r.tickMs / 1000, r.maxSoc) for r in panes.collect())
@@ -96,7 +96,7 @@ def test_fx1_early_firing_ticks(spark):
     assert got == sorted(early + final)
 
 
-def fx3_streams(spark, drop_meter=()):
+def three_streams(spark, drop_meter=()):
     bms = readings(spark).select("billId", "uptTime", "arrivalMs", "ingestSeq", "soc", "tMax",
                                  "tMaxCode")
     meter = spark.createDataFrame(
@@ -109,8 +109,8 @@ def fx3_streams(spark, drop_meter=()):
     return bms, meter, pile
 
 
-def test_fx3_bill_metrics(spark):
-    out = by_key(bill_metrics(*fx3_streams(spark)), "uptTimeStart")
+def test_three_streams_bill_metrics(spark):
+    out = by_key(bill_metrics(*three_streams(spark)), "uptTimeStart")
     meters = {60: (101, None), 120: (103, 2), 180: (105, 2), 240: (107, 2), 300: (109, 2),
               360: (110, 1)}
     for start, (m, d) in meters.items():
@@ -120,8 +120,8 @@ def test_fx3_bill_metrics(spark):
             10000, 30, 380)
 
 
-def test_fx3_absent_meter_side(spark):
-    out = by_key(bill_metrics(*fx3_streams(spark, drop_meter=(200, 230))), "uptTimeStart")
+def test_three_streams_absent_meter_side(spark):
+    out = by_key(bill_metrics(*three_streams(spark, drop_meter=(200, 230))), "uptTimeStart")
     assert out[(180_000,)]["maxKwhMeter"] is None
     assert out[(180_000,)]["minuteKwh"] is None
     assert out[(240_000,)]["minuteKwh"] == pytest.approx(4.0)
