@@ -58,6 +58,13 @@ def _chunk_ids(spark: SparkSession, data_path: str) -> list[int]:
                   if n.startswith(prefix))
 
 
+def batches_for(df: DataFrame, target_rows: int = 100_000, least: int = 2,
+                most: int = 256) -> int:
+    """Number of micro-batches that gives about ``target_rows`` rows each."""
+    n = df.count()
+    return max(least, min(most, -(-n // max(1, target_rows))))
+
+
 def span_width(df: DataFrame, arrival: Column, batches: int) -> int:
     """Chunk width that cuts the arrival span of ``df`` into about ``batches`` chunks.
 
