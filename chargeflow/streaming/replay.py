@@ -11,12 +11,14 @@ repeating or skipping rows.
 
 from __future__ import annotations
 
+import dataclasses
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.streaming.fs import child_names, set_mtime, write_text
+from chargeflow.streaming.fs import child_names, read_text, set_mtime, write_text
 
 CHUNK = "_chunk"
 
@@ -30,6 +32,15 @@ class Replay:
     chunks: int
     files: int = 0
 
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "Replay | None":
+        """The replay prepared earlier in ``folder``, or None (to resume a stopped job)."""
+        text = read_text(spark, f"{folder}/replay.json")
+        if not text:
+            return None
+        d = json.loads(text)
+        return Replay(d["data_path"], d["marker_path"], d["schema"], d["chunks"], d["files"])
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream of chunk markers, one chunk per micro-batch, earliest first."""
         return (spark.readStream.format("text").option("maxFilesPerTrigger", 1)
@@ -105,4 +116,6 @@ def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int
             set_mtime(spark, f"{part}/{name}", base + n * 1_000_000 + j)
         files += len(parts)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return Replay(data_path, marker_path, schema, len(ids), files)
+    replay = Replay(data_path, marker_path, schema, len(ids), files)
+    write_text(spark, f"{folder}/replay.json", json.dumps(dataclasses.asdict(replay)))
+    return replay

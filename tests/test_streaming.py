@@ -120,3 +120,16 @@ def test_upsert_table_retries_compaction_and_deletes(spark, work_dir):
             newest[key] = (value, seq)
     got = {r.key: (r.value, r.writeSeq) for r in table.current().collect()}
     assert got == newest
+
+
+def test_stateful_bill_stream_resumes_after_stop(spark, small_dir, work_dir):
+    from chargeflow.plans.bill import bill_minute_metrics_table
+    from chargeflow.plans.jobs import run_bill_minute_metrics
+
+    from chargeflow.streaming.fs import child_names
+
+    run_bill_minute_metrics(spark, small_dir, work_dir, stop_after=1)
+    committed = [n for n in child_names(spark, f"{work_dir}/checkpoint/commits") if n.isdigit()]
+    assert committed == ["0"]
+    resumed = run_bill_minute_metrics(spark, small_dir, work_dir)
+    assert bag(resumed.collect()) == bag(bill_minute_metrics_table(spark, small_dir).collect())
