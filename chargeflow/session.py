@@ -44,15 +44,21 @@ def build_session(master: str = "local[*]", app_name: str = "chargeflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this "
+                           "session") from None
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
+        master = sc.master
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster job needs a shared folder")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chargeflow-"))
-        root = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chargeflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
