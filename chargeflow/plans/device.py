@@ -199,7 +199,12 @@ READING_FIELDS = ["uptTime", "soc", "tMax", "tMaxCode", "kwhMeter", "ingestSeq"]
 
 
 def device_minute_reading_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings of each charger minute as one list ordered by event time, then arrival."""
+    """All readings of each charger minute as one list ordered by event time, then arrival.
+
+    The list is the output, so a busy charger's minute is kept whole, never
+    capped; it is built per (charger, minute) group, which bounds it by one
+    charger's rate over one minute, whatever the table size.
+    """
     lst = ordered_list(READING_FIELDS, ["uptTime", "arrivalMs", "ingestSeq"], "readings")
     out = window_agg(tables.bms(spark, data_dir), ["id"], "uptTime", MINUTE_MS, [lst])
     return out.withColumn("n", F.size("readings").cast("bigint"))
