@@ -236,3 +236,22 @@ def test_replay_and_snapshot_streams(spark, tiny):
     for seq, _, key, value in sorted(KV):
         last[key] = (value, seq)
     assert snapshot == {k: v for k, v in last.items() if v[0] is not None}
+
+
+def test_topic_folder_round_trip_through_a_declared_source(spark, tiny, work_dir):
+    from pyspark.sql import types as T
+
+    from chargeflow.sources import tables
+    from chargeflow.sources.topics import TopicSource
+    from chargeflow.streaming.eventtime import event_time_column
+
+    folder = f"{work_dir}/topic"
+    publish.publish(tables.bms(spark, tiny), folder)
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("ingestSeq", "uptTime")]
+                          + [T.StructField("tMaxCode", T.StringType()),
+                             T.StructField("soc", T.DoubleType())])
+    source = TopicSource("files", folder, "readings", schema, event_time="uptTime")
+    got = sorted(tuple(r)[1:] for r in source.read(spark).collect())
+    assert got == sorted((r[0], r[4], r[8], r[6]) for r in BMS)
+    stream = source.read(spark, streaming=True)
+    assert stream.isStreaming and event_time_column(stream) == "uptTime"
