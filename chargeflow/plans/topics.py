@@ -19,7 +19,7 @@ from chargeflow.plans.messages import CHARGING, CHARGING_SCHEMA, SAMPLE_EPOCH, S
 from chargeflow.session import run_folder
 from chargeflow.sources import tables
 from chargeflow.sources.topics import TopicSource
-from chargeflow.streaming.replay import batches_for, prepare_replay
+from chargeflow.streaming.replay import prepare_replay
 from chargeflow.streaming.windows import WindowSpec, WindowStreamJob
 
 SAMPLE_EPOCH_SCHEMA = T.StructType([
@@ -123,9 +123,8 @@ def topic_replay(spark: SparkSession, data_dir: str, topic: str, folder: str,
     """Messages of ``topic`` cut into offset-range chunks for an ordered replay:
     ``batches`` of them, or about one per 100,000 messages."""
     msgs = topic_rows(spark, data_dir, topic).select("msgOffset", "value")
-    if batches is None:
-        batches = batches_for(msgs, 100_000)
-    return prepare_replay(msgs, f"{folder}/source", F.col("msgOffset"), batches=batches)
+    return prepare_replay(msgs, f"{folder}/source", F.col("msgOffset"), batches=batches,
+                          target_rows=100_000)
 
 
 def sample_text_ten_second_max_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,36 +69,32 @@ def _chunk_ids(spark: SparkSession, data_path: str) -> list[int]:
                   if n.startswith(prefix))
 
 
-def batches_for(df: DataFrame, target_rows: int = 100_000, least: int = 2,
-                most: int = 256) -> int:
-    """Number of micro-batches that gives about ``target_rows`` rows each."""
-    n = df.count()
-    return max(least, min(most, -(-n // max(1, target_rows))))
+def _batches(rows: int, target_rows: int, least: int = 2, most: int = 256) -> int:
+    return max(least, min(most, -(-rows // max(1, target_rows))))
 
 
-def span_width(df: DataFrame, arrival: Column, batches: int) -> int:
-    """Chunk width that cuts the arrival span of ``df`` into about ``batches`` chunks.
-
-    Reads only the minimum and maximum of the arrival column (an aggregate that
-    parquet statistics and partial aggregation keep cheap).
-    """
-    lo, hi = df.select(F.min(arrival), F.max(arrival)).first()
+def _width(lo: int | None, hi: int | None, batches: int) -> int:
     if lo is None:
         return 1
     return max(1, -(-(int(hi) - int(lo) + 1) // max(1, batches)))
 
 
 def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int | None = None,
-                   batches: int = 8) -> Replay:
+                   batches: int | None = None, target_rows: int = 100_000) -> Replay:
     """Cut ``df`` into chunks by arrival range and write them for replay.
 
     ``arrival`` is the leading arrival-order column (epoch ms or an offset);
     rows sharing a chunk are replayed in the same micro-batch.  The width is
-    ``chunk_width`` arrival units, or the span divided into ``batches`` chunks.
+    ``chunk_width`` arrival units, or the arrival span divided into ``batches``
+    chunks, or into about one chunk per ``target_rows`` rows (row count and span
+    come from one aggregate).
     """
     spark = df.sparkSession
     if chunk_width is None:
-        chunk_width = span_width(df, arrival, batches)
+        n, lo, hi = df.select(F.count(F.lit(1)), F.min(arrival), F.max(arrival)).first()
+        if batches is None:
+            batches = _batches(n, target_rows)
+        chunk_width = _width(lo, hi, batches)
     chunk = F.floor(arrival / F.lit(chunk_width)).cast("bigint")
     data_path, marker_path = f"{folder}/data", f"{folder}/markers"
     (df.withColumn(CHUNK, chunk).write.mode("errorifexists")
