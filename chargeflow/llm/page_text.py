@@ -133,7 +133,7 @@ class PageModel:
     signs: dict[str, float] = field(default_factory=dict)
     #: Chance of main content if the parent is not, and if it is.
     child: tuple[float, float] = (0.1, 0.9)
-    root: float = 0.5
+    root: float = 0.7
 
     def main_chances(self, elements: list[Element]) -> list[float]:
         """Each element's probability of being main content, by sum-product over the tree."""
@@ -184,7 +184,7 @@ def train_page_model(pages: Iterable[str]) -> PageModel:
             seen[labels[-1]].update(set(_signs(e)))
     signs = {s: math.log((seen[1][s] + 0.5) / (totals[1] + 1)) - math.log((seen[0][s] + 0.5) / (totals[0] + 1))
              for s in set(seen[0]) | set(seen[1])}
-    return PageModel(signs, tuple(on / (off + on) for off, on in children), 0.5)
+    return PageModel(signs, tuple(on / (off + on) for off, on in children))
 
 
 #: Class words that sites give to main content and to what surrounds it.
@@ -228,7 +228,7 @@ def labelled_pages(count: int = 600, seed: int = 3) -> Iterable[str]:
                 f"<h2>{text(1, 8)}</h2>", f"<ul><li>{text(2, 20)}</li><li>{text(2, 20)}</li></ul>",
                 f"<blockquote><p>{text(5, 40)}</p></blockquote>", f"<pre>{text(5, 40)}</pre>",
                 f"<table><tr><td>{text(1, 5)}</td><td>{text(1, 5)}</td></tr></table>")))
-            if draw.random() < 0.08:
+            if draw.random() < 0.35:
                 blocks.append(other("article"))
         tag = draw.choice(("article", "article", "main", "div", "section"))
         name = f' class="{draw.choice(MAIN_NAMES)}"' if tag in ("div", "section") or draw.random() < 0.3 else ""
