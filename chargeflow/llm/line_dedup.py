@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table, text_key, written
+from chargeflow.llm.tables import read_table, text_function, text_key, written
 
 MIN_WORDS = 50
 _WINDOWS = "array<struct<mark:bigint,is_new:boolean,content:bigint,first:int,last:int>>"
@@ -48,7 +48,7 @@ def line_windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, bool,
 
 
 def _windows(text: Column, min_words: int) -> Column:
-    @F.arrow_udf(_WINDOWS)
+    @text_function(_WINDOWS)
     def windows(texts: pa.Array) -> pa.Array:
         rows, ends = [], [0]
         for text in texts:
@@ -113,7 +113,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, text: str =
     found = repeated_runs(docs, min_words).select(
         F.struct("doc_id", "text_key").alias("found_id"), F.col("runs").alias("found"))
 
-    @F.arrow_udf("string")
+    @text_function("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([None if s.as_py() is None else without_lines(t.as_py(), s.as_py())
                          for t, s in zip(texts, spans)], pa.string())

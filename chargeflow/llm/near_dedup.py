@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm.components import connected_components
-from chargeflow.llm.tables import read_table, text_key, written
+from chargeflow.llm.tables import read_table, text_function, text_key, written
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -55,7 +55,7 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """``text_fingerprint`` as a column (bigint with the same bits)."""
-    @F.arrow_udf("bigint")
+    @text_function("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in texts),
                             np.uint64, len(texts))

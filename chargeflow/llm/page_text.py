@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table
+from chargeflow.llm.tables import read_table, text_function
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span "
@@ -253,7 +253,7 @@ def main_text(model: PageModel, html: str | None) -> str:
 
 def extract_text(html: Column, model: PageModel) -> Column:
     """``main_text`` as a column; a null or empty page, or one without content, gives an empty text."""
-    @F.arrow_udf("string")
+    @text_function("string")
     def extracted(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(model, page.as_py()) for page in pages], pa.string())
     return extracted(html)

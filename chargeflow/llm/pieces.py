@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table, text_bytes, text_slices
+from chargeflow.llm.tables import read_table, text_bytes, text_function, text_slices
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -284,7 +284,7 @@ def encode(text: Column, path: str | None = None) -> Column:
     Every machine reads the model from ``path``, by default from the folder that
     ``TOKENIZER_DIR`` names.
     """
-    @F.arrow_udf("array<int>")
+    @text_function("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         return encode_texts(load_model(model_path(path)), texts)
     return encoded(text)
@@ -292,7 +292,7 @@ def encode(text: Column, path: str | None = None) -> Column:
 
 def decode(ids: Column, path: str | None = None) -> Column:
     """The text of an array of piece ids; a null or empty array gives an empty text."""
-    @F.arrow_udf("string")
+    @text_function("string")
     def decoded(lists: pa.Array) -> pa.Array:
         return decode_texts(load_model(model_path(path)), lists)
     return decoded(ids)

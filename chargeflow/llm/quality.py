@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table, text_bytes, text_slices
+from chargeflow.llm.tables import read_table, text_bytes, text_function, text_slices
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _SYMBOLS = np.zeros(256, bool)
@@ -70,7 +70,7 @@ _MEASURE_DDL = "struct<" + ",".join(f"{name}: bigint" for name in MEASURES) + ">
 
 
 def _measure(text: Column) -> Column:
-    @F.arrow_udf(_MEASURE_DDL)
+    @text_function(_MEASURE_DDL)
     def measure(texts: pa.Array) -> pa.Array:
         return measure_texts(texts)
     return measure(text)

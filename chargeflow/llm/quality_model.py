@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table, text_bytes, text_slices
+from chargeflow.llm.tables import read_table, text_bytes, text_function, text_slices
 
 TEXT_BINS = 512
 META_BINS = 256
@@ -139,7 +139,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, meta: tuple[str, ...
     others = (docs.select("doc_id").filter("doc_id is not null")
               .join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
               .orderBy(picked, "doc_id").limit(pool_rows).withColumn("label", F.lit(-1)))
-    @F.arrow_udf("binary")
+    @text_function("binary")
     def packed_features(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in text_features(texts)], pa.binary())
 
@@ -160,7 +160,7 @@ def score_quality(docs: DataFrame, model: QualityModel, meta: tuple[str, ...] =
     Null and empty texts have no text features and null metadata is a value of its own,
     so every row gets a score.
     """
-    @F.arrow_udf("struct<by_text: double, by_metadata: double, score: double>")
+    @text_function("struct<by_text: double, by_metadata: double, score: double>")
     def scored(texts: pa.Array, bins: pa.Array) -> pa.Array:
         found = [[], [], []]
         start = 0

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from chargeflow.session import run_folder
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,19 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def text_function(returns: str):
+    """Decorator for an Arrow function over whole texts (``F.arrow_udf``).
+
+    Texts differ in length, so the session hands them over in batches of bounded
+    bytes; a smaller bound set before stays.
+    """
+    conf = SparkSession.active().conf
+    bound = conf.get(_BATCH_BYTES).rstrip("b")
+    if not bound.isdigit() or not 0 < int(bound) <= BATCH_BYTES:
+        conf.set(_BATCH_BYTES, str(BATCH_BYTES))
+    return F.arrow_udf(returns)
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into runs of whole texts of about ``most`` bytes each.
 
