@@ -28,6 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: An unknown character scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 _LONG_WORD = 48
+_WORDS_AT_ONCE = 1 << 14
 
 
 class DoubleArrayTrie:
@@ -125,7 +126,8 @@ class PieceModel:
         order = np.argsort(lengths, kind="stable")
         counts, chunks = np.zeros(len(lengths), np.int64), []
         cuts = np.searchsorted(lengths[order], np.arange(1, _LONG_WORD + 1, 4))
-        cuts = np.unique(np.concatenate((cuts, np.arange(cuts[-1], len(lengths) + 1), [0])))
+        cuts = np.unique(np.concatenate((cuts, np.arange(cuts[-1], len(lengths) + 1),
+                                         np.arange(0, len(lengths), _WORDS_AT_ONCE))))
         for low, high in zip(cuts[:-1], cuts[1:]):
             rows = order[low:high]
             at = places[rows] + np.arange(lengths[rows[-1]])[:, None]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from chargeflow.session import run_folder
 
-SLICE_BYTES = 4 << 20
-BATCH_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
