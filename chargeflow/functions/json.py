@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_SPACE = " \t\n\r"
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DIGITS_TEXT = r"^[0-9]+$"
-BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+
+END_MARK = "end of message"
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -40,11 +42,19 @@ def trimmed(value: Column | str) -> Column:
 def parse_object(value: Column | str) -> Column:
     """VARIANT of a message whose trimmed text is one JSON object, else NULL.
 
-    Text that parses in full and starts with '{' is an object, so the check
-    costs one character test on top of the parse.
+    The parser stops after the first value it reads.  So the text is parsed as the first
+    element of a list that a marker ends: only one whole value leaves the marker in second
+    place and nothing behind it.
     """
     t = trimmed(value)
-    return F.when(t.startswith("{"), F.try_parse_json(t))
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_MARK}"]')))
+
+    def single(v: Column) -> Column:
+        whole = ((F.try_variant_get(v, "$[1]", "string") == END_MARK)
+                 & F.try_variant_get(v, "$[2]", "variant").isNull())
+        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.when(t.startswith("{"), F.get(F.transform(F.array(listed), single), F.lit(0)))
 
 
 def with_fields(df: DataFrame, names: list[str], obj: str = "obj") -> DataFrame:
@@ -178,7 +188,13 @@ def coerce_long(v: Column, k: Column | None = None) -> Column:
     return (F.when(is_integer(k), F.try_variant_get(v, "$", "bigint"))
             .when(k == "DOUBLE", F.try_variant_get(v, "$", "double").try_cast("bigint"))
             .when(is_number(k), as_decimal.try_cast("bigint"))
-            .when(is_string(k), _numeric_text(v, k).try_cast("decimal(38,9)").try_cast("bigint")))
+            .when(is_string(k), _whole_part(_numeric_text(v, k)).try_cast("bigint")))
+
+
+def _whole_part(number: Column) -> Column:
+    """Decimal text without its fraction; a number that starts with the point has whole part 0."""
+    whole = F.regexp_replace(number, r"\.[0-9]*\z", "")
+    return F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
 
 
 def coerce_int(v: Column, k: Column | None = None) -> Column:

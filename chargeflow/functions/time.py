@@ -92,7 +92,7 @@ def zone_wall_text(ms: Column | str, zone: str, pattern: str) -> Column:
     return F.date_format(zone_wall_time(whole, zone), pattern)
 
 
-RFC3339_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+RFC3339_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def rfc3339_utc_to_timestamp(text: Column | str) -> Column:

@@ -121,8 +121,8 @@ def charging_mixed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("msgOffset", "uptTs", status.alias("status"))
 
 
-OPEN_TIME_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])Z$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+OPEN_TIME_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])Z\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def bill_open_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def _chunk_ids(spark: SparkSession, data_path: str) -> list[int]:
                   if n.startswith(prefix))
 
 
-def _batches(rows: int, target_rows: int, least: int = 2, most: int = 256) -> int:
-    return max(least, min(most, -(-rows // max(1, target_rows))))
+def _batches(rows: int, target_rows: int) -> int:
+    return max(2, -(-rows // max(1, target_rows)))
 
 
 def _width(lo: int | None, hi: int | None, batches: int) -> int:
@@ -97,7 +97,8 @@ def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int
         chunk_width = _width(lo, hi, batches)
     chunk = F.floor(arrival / F.lit(chunk_width)).cast("bigint")
     data_path, marker_path = f"{folder}/data", f"{folder}/markers"
-    (df.withColumn(CHUNK, chunk).write.mode("errorifexists")
+    # a chunk is written by one task, so there is one file per chunk, not one per task and chunk
+    (df.withColumn(CHUNK, chunk).repartition(CHUNK).write.mode("errorifexists")
      .partitionBy(CHUNK).parquet(data_path))
     ids = _chunk_ids(spark, data_path)
     base = 1_000_000_000_000

@@ -110,3 +110,21 @@ def test_sample_text_windows(spark):
               for r in out.collect()]
     assert starts == [("10:01:30", "10:00"), ("10:02:30", "10:00"), ("10:11:30", "10:10"),
                       ("10:21:30", "10:20"), ("10:32:30", "10:30")]
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # The messages are made up for the test.
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}],[2',
+             '{"a":1},"end of message"', '[{"a":1}]', '{"a":', "", '{"a":"],["}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    read = {r["i"] for r in J.with_object(df, readable_only=True).select("i").collect()}
+    assert read == {0, 1, 11}
+
+
+def test_numeric_text_is_cut_and_checked_to_its_end(spark):
+    # The messages are made up for the test.
+    texts = ["0.99999999999", "-7.9", ".5", "+12", "10\\n", "1e3", "9223372036854775807.9"]
+    df = J.with_fields(J.with_object(spark.createDataFrame(
+        [(i, '{"n":"%s"}' % t) for i, t in enumerate(texts)], "i int, value string")), ["n"])
+    found = [r["n"] for r in df.orderBy("i").select(J.read(J.coerce_long, "n").alias("n")).collect()]
+    assert found == [0, -7, 0, 12, None, None, 9223372036854775807]
