@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JSON_SPACE = " \t\n\r"
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -201,11 +202,20 @@ def coerce_int(v: Column, k: Column | None = None) -> Column:
     return coerce_long(v, k).try_cast("int")
 
 
-def coerce_string(v: Column, k: Column | None = None) -> Column:
-    """A JSON string verbatim; a number gives its JSON text; other types give NULL."""
+def coerce_string(v: Column, k: Column | None = None, text: Column | None = None) -> Column:
+    """A JSON string verbatim; a number gives its JSON text; other types give NULL.
+
+    A VARIANT keeps a number's value, not its spelling (``10.50``, ``1e3``); ``text`` is the
+    field as the message spells it (see ``field_text``).
+    """
     k = kind(v) if k is None else k
     return (F.when(is_string(k), _text(v))
-            .when(is_number(k), F.to_json(v)))
+            .when(is_number(k), F.to_json(v) if text is None else text))
+
+
+def field_text(message: Column | str, name: str) -> Column:
+    """Field ``name`` of a JSON object message as text, numbers as the message spells them."""
+    return F.from_json(message, T.StructType([T.StructField(name, T.StringType())]))[name]
 
 
 def long_or_digits(v: Column, k: Column | None = None) -> Column:

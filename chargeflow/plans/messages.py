@@ -95,8 +95,9 @@ def charging_coerce_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose decode: numeric text and fractional integers are coerced to the declared type."""
     df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
                       CHARGING_FIELDS)
+    bill = J.coerce_string(F.col("f_BillID"), F.col("k_BillID"), J.field_text("value", "BillID"))
     return df.select("msgOffset", J.read(J.coerce_long, "UptTimeMs").alias("UptTimeMs"),
-                     J.read(J.coerce_string, "BillID").alias("BillID"),
+                     bill.alias("BillID"),
                      J.read(J.coerce_double, "SOC").alias("SOC"),
                      J.read(J.coerce_double, "HighestVoltage").alias("HighestVoltage"))
 

@@ -128,3 +128,13 @@ def test_numeric_text_is_cut_and_checked_to_its_end(spark):
         [(i, '{"n":"%s"}' % t) for i, t in enumerate(texts)], "i int, value string")), ["n"])
     found = [r["n"] for r in df.orderBy("i").select(J.read(J.coerce_long, "n").alias("n")).collect()]
     assert found == [0, -7, 0, 12, None, None, 9223372036854775807]
+
+
+def test_number_in_a_text_field_keeps_its_spelling(spark):
+    """The messages are made up for the test."""
+    texts = ['{"a":10.50}', '{"a":1e3}', '{"a":"x "}', '{"a":null}', '{"A":7}', '{"a":true}']
+    df = J.with_object(spark.createDataFrame([(t,) for t in texts], "value STRING"))
+    field = J.field(F.col("obj"), "a")
+    got = df.select("value", J.coerce_string(field, None, J.field_text("value", "a")).alias("t"))
+    assert {r.value: r.t for r in got.collect()} == dict(
+        zip(texts, ["10.50", "1e3", "x ", None, None, None]))
