@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 
 def first_arrival(df: DataFrame, identity: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
-    """One row per distinct ``identity``: the row with the smallest ``order_cols``."""
-    cols = df.columns
-    keep = F.min_by(F.struct(*[F.col(c) for c in cols]),
-                    F.struct(*[F.col(c) for c in order_cols]))
-    return (df.groupBy(*[F.col(c).alias(f"_k_{c}") for c in identity])
-            .agg(keep.alias("_first"))
-            .select(*[F.col(f"_first.{c}").alias(c) for c in cols]))
+    """One row per distinct ``identity``: the row with the smallest ``order_cols``.
+
+    The identity travels once, as the grouping key; only the other columns are aggregated.
+    """
+    others = [c for c in df.columns if c not in identity]
+    first = F.min_by(F.struct(*others), F.struct(*order_cols)).alias("_first")
+    kept = {c: F.col(f"_first.{c}") for c in others}
+    return df.groupBy(*identity).agg(first).select(
+        *[kept[c].alias(c) if c in kept else F.col(c) for c in df.columns])
