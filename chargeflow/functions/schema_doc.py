@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.functions import json as J
+from chargeflow.functions.time import rfc3339_utc_to_timestamp
 
 BASE64_META = "contentEncoding"
 
@@ -70,6 +71,7 @@ STRICT_SCALARS: dict[type, Reader] = {
     T.StringType: J.read_string,
     T.BooleanType: lambda v: F.when(J.kind(v) == "BOOLEAN",
                                     F.try_variant_get(v, "$", "boolean")),
+    T.TimestampType: lambda v: rfc3339_utc_to_timestamp(J.read_string(v)),
 }
 
 LOOSE_SCALARS: dict[type, Reader] = {
@@ -78,6 +80,7 @@ LOOSE_SCALARS: dict[type, Reader] = {
     T.DoubleType: J.coerce_double,
     T.StringType: J.read_string,
     T.BooleanType: STRICT_SCALARS[T.BooleanType],
+    T.TimestampType: STRICT_SCALARS[T.TimestampType],
 }
 
 

@@ -1,5 +1,5 @@
 """SQL jobs over the message topics: registered functions, named views and
-windowed SQL aggregates, in batch and as exact streams.
+windowed SQL aggregates, in batch and over streams.
 
 A message's watermark is the greatest event time of earlier kept messages in
 offset order (minus the delay); a message is dropped when that watermark has
@@ -8,26 +8,33 @@ reached its window's last instant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.functions import json as J
-from chargeflow.functions.time import rfc3339_utc_to_ms, unix_time_text, window_start
+from chargeflow.functions.time import (ms_to_ntz, rfc3339_utc_to_ms, unix_time_text,
+                                       window_start)
 from chargeflow.operators.watermark import accepted, arrival_watermark
 from chargeflow.plans.messages import CHARGING, CHARGING_SCHEMA, SAMPLE_EPOCH, SAMPLE_TEXT
 from chargeflow.session import run_folder
 from chargeflow.sources import tables
-from chargeflow.sources.topics import TopicSource
-from chargeflow.streaming.replay import prepare_replay
-from chargeflow.streaming.windows import WindowSpec, WindowStreamJob
+from chargeflow.sources.topics import TopicSource, unreadable
+from chargeflow.streaming.eventtime import promote_event_time
+from chargeflow.streaming.replay import drain_to_files, open_replay, with_end_row
 
 SAMPLE_EPOCH_SCHEMA = T.StructType([
     T.StructField("UptTime", T.LongType()), T.StructField("UptTimeStr", T.StringType()),
     T.StructField("Name", T.StringType()), T.StructField("Hight", T.IntegerType()),
     T.StructField("AB", T.LongType())])
 
+SAMPLE_TEXT_SCHEMA = T.StructType([
+    T.StructField("UptTime", T.TimestampType()), T.StructField("Name", T.StringType()),
+    T.StructField("Hight", T.IntegerType()), T.StructField("AB", T.LongType())])
+
 TIME_FUNCTION = "epoch_ms_to_timestamp"
+MESSAGES_PER_BATCH = 100_000
+OFFSETS_PER_BUCKET = 1_048_576
 
 
 def register_time_function(spark: SparkSession, name: str = TIME_FUNCTION) -> str:
@@ -67,21 +74,26 @@ def sample_epoch_sql_time_function(spark: SparkSession, data_dir: str) -> DataFr
 def decode_sample_text(messages: DataFrame) -> DataFrame:
     """Readable sample_text messages with RFC 3339 UTC time ``t`` (epoch ms), Name, Hight."""
     obj = J.with_object(messages, readable_only=True)
-    obj = obj.select("msgOffset",
+    obj = obj.select("msgOffset", "value",
                      rfc3339_utc_to_ms(J.read_string(J.field(F.col("obj"), "UptTime"))).alias("t"),
                      J.read_string(J.field(F.col("obj"), "Name")).alias("Name"),
                      J.coerce_int(J.field(F.col("obj"), "Hight")).alias("Hight"))
     return obj.where(F.col("t").isNotNull())
 
 
+def on_time_messages(decoded: DataFrame, size_ms: int, delay_ms: int = 0) -> DataFrame:
+    """Decoded messages with event time ``t`` that enter their window of ``size_ms``, by the
+    watermark each one meets in offset order."""
+    seen = arrival_watermark(decoded, "t", "msgOffset", None, delay_ms=delay_ms,
+                             coarse_ms=OFFSETS_PER_BUCKET)
+    return seen.where(accepted("watermarkMs", window_start("t", size_ms) + size_ms))
+
+
 def sample_text_window_max(spark: SparkSession, data_dir: str, size_ms: int) -> DataFrame:
     """Highest Hight per Name in tumbling windows of ``size_ms``, over messages not
     dropped by the zero-delay watermark, as a windowed SQL aggregate."""
-    kept = decode_sample_text(topic_rows(spark, data_dir, SAMPLE_TEXT))
-    wm = arrival_watermark(kept, "t", "msgOffset", None, coarse_ms=4096)
-    end = window_start("t", size_ms) + size_ms
-    wm.where(accepted("watermarkMs", end)).withColumn(
-        "ts", F.timestamp_millis("t")).createOrReplaceTempView("sample_text_kept")
+    kept = on_time_messages(decode_sample_text(topic_rows(spark, data_dir, SAMPLE_TEXT)), size_ms)
+    kept.withColumn("ts", F.timestamp_millis("t")).createOrReplaceTempView("sample_text_kept")
     return spark.sql(f"""
         SELECT unix_millis(window.start) AS windowStartMs, Name, max(Hight) AS maxHight
         FROM sample_text_kept GROUP BY window(ts, '{size_ms} milliseconds'), Name""")
@@ -118,66 +130,81 @@ FROM w WHERE wm IS NULL OR wm < t - t % 600000 + 600000 - 1 GROUP BY 1, 2
 """
 
 
-def topic_replay(spark: SparkSession, data_dir: str, topic: str, folder: str,
-                 batches: int | None = None):
-    """Messages of ``topic`` cut into offset-range chunks for an ordered replay:
-    ``batches`` of them, or about one per 100,000 messages."""
-    msgs = topic_rows(spark, data_dir, topic).select("msgOffset", "value")
-    return prepare_replay(msgs, f"{folder}/source", F.col("msgOffset"), batches=batches,
-                          target_rows=100_000)
+def on_time_topic(spark: SparkSession, data_dir: str, folder: str, topic: str, decode,
+                  end_message: Column, size_ms: int, delay_ms: int = 0) -> str:
+    """Replay the messages of ``topic`` that enter their window; returns where they are.
 
+    ``end_message`` is the text of a last message at time ``t``, which closes the windows that
+    are open when the input ends and belongs to none of them.
+    """
+    def build() -> DataFrame:
+        decoded = decode(topic_rows(spark, data_dir, topic))
+        kept = with_end_row(on_time_messages(decoded, size_ms, delay_ms), decoded, "t",
+                            "msgOffset", 2 * size_ms + delay_ms)
+        return kept.select("msgOffset", F.lit(topic).alias("topic"),
+                           F.coalesce("value", end_message).alias("value"))
 
-def sample_text_ten_second_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_replay(spark, f"{folder}/source", build, ["msgOffset"],
+                       topic_rows(spark, data_dir, topic), MESSAGES_PER_BATCH).data_path
+
+
+def sample_text_ten_second_max_job(spark: SparkSession, data_dir: str, folder: str | None = None,
+                                   stop_after: int | None = None) -> DataFrame:
     """Streaming SQL job: highest Hight per Name in 10 s windows, labelled by start,
-    with UptTime as event time and a zero-delay watermark."""
-    folder = run_folder(spark, "sample_text_ten_second_max_job")
-    replay = topic_replay(spark, data_dir, SAMPLE_TEXT, folder)
-    spec = WindowSpec(keys=["Name"], time_col="t", size_ms=10_000, arrival=("msgOffset", None),
-                      emit="close", maxes={"maxHight": "Hight"},
-                      start="windowStartMs", end="windowEndMs")
-    job = WindowStreamJob(spark, spec, replay, folder, prepare=decode_sample_text)
-    job.run()
-    return job.result().select("windowStartMs", "Name", "maxHight")
+    with UptTime declared as event time with a zero-delay watermark."""
+    folder = folder or run_folder(spark, "sample_text_ten_second_max_job")
+    end_time = F.date_format(ms_to_ntz("t"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    path = on_time_topic(spark, data_dir, folder, SAMPLE_TEXT, decode_sample_text,
+                         F.to_json(F.struct(end_time.alias("UptTime"))), 10_000)
+    TopicSource("table", path, SAMPLE_TEXT, SAMPLE_TEXT_SCHEMA, event_time="UptTime",
+                options={"maxFilesPerTrigger": "1"}).register(spark, "sample_text_stream",
+                                                              streaming=True)
+    windows = spark.sql("""
+        SELECT unix_millis(window.start) AS windowStartMs, Name, max(Hight) AS maxHight
+        FROM sample_text_stream GROUP BY window(UptTime, '10 seconds'), Name""")
+    return drain_to_files(windows, folder, stop_after=stop_after)
 
 
 # charging ---------------------------------------------------------------
 
-def decode_charging_rowtime(messages: DataFrame) -> DataFrame:
-    """Readable charging messages with a time, UptTimeMs made a timestamp by the
-    registered SQL function and exposed through the named view ``charging_rowtime``;
-    ``t`` is its epoch ms, the event time."""
-    spark = messages.sparkSession
+def decode_charging_time(messages: DataFrame) -> DataFrame:
+    """Readable charging messages with a time ``t`` (epoch ms), BillID and SOC."""
     obj = J.with_object(messages, readable_only=True)
-    obj.select("msgOffset",
-               J.long_or_digits(J.field(F.col("obj"), "UptTimeMs")).alias("UptTimeMs"),
-               J.read_string(J.field(F.col("obj"), "BillID")).alias("BillID"),
-               J.coerce_double(J.field(F.col("obj"), "SOC")).alias("SOC"),
-               ).where(F.col("UptTimeMs").isNotNull()).createOrReplaceTempView("charging_decoded")
-    fn = register_time_function(spark)
-    spark.sql(f"SELECT msgOffset, {fn}(UptTimeMs) AS UptTimeMs, BillID, SOC "
-              "FROM charging_decoded").createOrReplaceTempView("charging_rowtime")
-    return spark.table("charging_rowtime").withColumn("t", F.unix_millis("UptTimeMs"))
+    return obj.select("msgOffset", "value",
+                      J.long_or_digits(J.field(F.col("obj"), "UptTimeMs")).alias("t"),
+                      J.read_string(J.field(F.col("obj"), "BillID")).alias("BillID"),
+                      J.coerce_double(J.field(F.col("obj"), "SOC")).alias("SOC"),
+                      ).where(F.col("t").isNotNull())
+
 
+def charging_topic_second_max_by_bill_job(spark: SparkSession, data_dir: str,
+                                          folder: str | None = None,
+                                          stop_after: int | None = None) -> DataFrame:
+    """Streaming SQL job: highest SOC per bill per 1 s window, labelled by the window end.
 
-def charging_topic_second_max_by_bill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming SQL job: highest SOC per bill per 1 s window, labelled by the window
-    end, with a 10 s watermark delay."""
-    folder = run_folder(spark, "charging_topic_second_max_by_bill_job")
-    replay = topic_replay(spark, data_dir, CHARGING, folder)
-    spec = WindowSpec(keys=["BillID"], time_col="t", size_ms=1_000, arrival=("msgOffset", None),
-                      emit="close", delay_ms=10_000, maxes={"maxSOC": "SOC"},
-                      start="windowStartMs", end="windowEndMs")
-    job = WindowStreamJob(spark, spec, replay, folder, prepare=decode_charging_rowtime)
-    job.run()
-    return job.result().select("windowEndMs", "BillID", "maxSOC")
+    A registered SQL function makes UptTimeMs a timestamp, and a named view promotes it to
+    event time with a 10 s watermark delay.
+    """
+    folder = folder or run_folder(spark, "charging_topic_second_max_by_bill_job")
+    path = on_time_topic(spark, data_dir, folder, CHARGING, decode_charging_time,
+                         F.to_json(F.struct(F.col("t").alias("UptTimeMs"))), 1_000, 10_000)
+    TopicSource("table", path, CHARGING, CHARGING_SCHEMA,
+                options={"maxFilesPerTrigger": "1"}).register(spark, "charging_stream",
+                                                              streaming=True)
+    fn = register_time_function(spark)
+    timed = spark.sql(f"SELECT {fn}(UptTimeMs) AS UptTimeMs, BillID, SOC FROM charging_stream")
+    promote_event_time(timed, "UptTimeMs", 10).createOrReplaceTempView("charging_rowtime")
+    windows = spark.sql("""
+        SELECT unix_millis(window.end) AS windowEndMs, BillID, max(SOC) AS maxSOC
+        FROM charging_rowtime GROUP BY window(UptTimeMs, '1 second'), BillID""")
+    return drain_to_files(windows, folder, stop_after=stop_after)
 
 
 def charging_second_max_by_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch definition of ``charging_topic_second_max_by_bill_job``."""
-    kept = decode_charging_rowtime(topic_rows(spark, data_dir, CHARGING))
-    wm = arrival_watermark(kept, "t", "msgOffset", None, delay_ms=10_000, coarse_ms=4096)
+    decoded = decode_charging_time(topic_rows(spark, data_dir, CHARGING))
     end = window_start("t", 1_000) + 1_000
-    return (wm.where(accepted("watermarkMs", end)).withColumn("windowEndMs", end)
+    return (on_time_messages(decoded, 1_000, 10_000).withColumn("windowEndMs", end)
             .groupBy("windowEndMs", "BillID").agg(F.max("SOC").alias("maxSOC")))
 
 
@@ -200,3 +227,45 @@ def scan_charging(messages: DataFrame) -> DataFrame:
         J.coerce_double(J.field(o, "SOC")).alias("SOC"),
         J.coerce_double(J.field(o, "HighestVoltage")).alias("HighestVoltage"),
     ).withColumn("uptTimeText", unix_time_text("UptTimeMs"))
+
+
+def topic_stream(spark: SparkSession, data_dir: str, topic: str, folder: str) -> DataFrame:
+    """All messages of ``topic`` as a stream in offset order, from the earliest."""
+    messages = topic_rows(spark, data_dir, topic)
+    return open_replay(spark, f"{folder}/source", lambda: messages, ["msgOffset"], messages,
+                       MESSAGES_PER_BATCH).stream(spark)
+
+
+def charging_topic_scan_job(spark: SparkSession, data_dir: str, folder: str | None = None,
+                            stop_after: int | None = None) -> DataFrame:
+    """Scan the charging topic from its earliest offset as a stream: readable messages are
+    decoded and written with their epoch time as text, the rest go to ``folder``/aside."""
+    folder = folder or run_folder(spark, "charging_topic_scan_job")
+    messages = topic_stream(spark, data_dir, CHARGING, folder)
+    drain_to_files(unreadable(messages), folder, "aside", stop_after=stop_after)
+    return drain_to_files(scan_charging(messages), folder, stop_after=stop_after)
+
+
+def sample_epoch_topic_scan_job(spark: SparkSession, data_dir: str, folder: str | None = None,
+                                stop_after: int | None = None) -> DataFrame:
+    """Scan the epoch-time sample topic as a stream through two named SQL views, with event
+    time from UptTime (zero delay).  Messages that are unreadable or have no time go to
+    ``folder``/aside, with the reason."""
+    folder = folder or run_folder(spark, "sample_epoch_topic_scan_job")
+    messages = topic_stream(spark, data_dir, SAMPLE_EPOCH, folder)
+    drain_to_files(without_time(messages), folder, "aside", stop_after=stop_after)
+    decode_sample_epoch(messages).createOrReplaceTempView("sample_epoch_topic")
+    rows = spark.sql("""SELECT msgOffset, UptTime, UptTimeStr, Name, Hight, AB,
+                               timestamp_millis(UptTime) AS eventTime FROM sample_epoch_topic""")
+    promote_event_time(rows, "eventTime").createOrReplaceTempView("sample_epoch_rows")
+    return drain_to_files(spark.table("sample_epoch_rows"), folder,
+                          stop_after=stop_after).drop("eventTime")
+
+
+def without_time(messages: DataFrame) -> DataFrame:
+    """Sample messages set aside: 'empty', 'malformed' or, without a readable UptTime, 'no time'."""
+    parsed = J.with_object(messages)
+    time = J.coerce_long(J.field(F.col("obj"), "UptTime"))
+    reason = F.coalesce(J.quarantine_reason("value", F.col("obj")),
+                        F.when(time.isNull(), F.lit("no time")))
+    return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("obj")

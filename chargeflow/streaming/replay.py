@@ -1,118 +1,128 @@
-"""Replay a stored table as a bounded stream in arrival order.
-
-The table is cut into chunks by arrival range and written once, in parallel,
-partitioned by chunk.  One small marker file per chunk is then written in
-chunk order with strictly increasing modification times, and the marker folder
-is read as a file stream with one file per trigger.  Each micro-batch is thus
-exactly one contiguous arrival range, however large; the stream's checkpoint
-records which chunks were delivered, so a restarted job resumes without
-repeating or skipping rows.
+"""Replay a stored table as a bounded stream in arrival order, and drain such streams.
+
+The table is dealt by ranges of its arrival order into files of about equal row
+counts, written in parallel, so a burst of arrivals is split like any other
+stretch.  The files get increasing modification times and the stream reads one
+per micro-batch: each micro-batch is exactly one contiguous arrival range.
+
+A replay belongs to its job's folder.  Its description is written last, so a job
+that stopped while writing it starts the copy anew, and a job that stopped later
+goes on with the same files and its stream checkpoint.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.streaming.fs import child_names, read_text, set_mtime, write_text
 
-CHUNK = "_chunk"
+FIRST_FILE_MS = 1_000_000_000_000
+FILE_STEP_MS = 1_000
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A table prepared for replay: chunk data, marker folder and row schema."""
+    """A table prepared for replay: its files, row schema and number of micro-batches."""
     data_path: str
-    marker_path: str
     schema: str
-    chunks: int
-    files: int = 0
+    batches: int
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "Replay | None":
-        """The replay prepared earlier in ``folder``, or None (to resume a stopped job)."""
+        """The replay finished earlier in ``folder``, or None."""
         text = read_text(spark, f"{folder}/replay.json")
-        if not text:
-            return None
-        d = json.loads(text)
-        return Replay(d["data_path"], d["marker_path"], d["schema"], d["chunks"], d["files"])
+        return Replay(**json.loads(text)) if text else None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Stream of chunk markers, one chunk per micro-batch, earliest first."""
-        return (spark.readStream.format("text").option("maxFilesPerTrigger", 1)
-                .load(self.marker_path))
+        """The rows as a stream, one arrival range per micro-batch, earliest first."""
+        return (spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1)
+                .parquet(self.data_path))
+
 
-    def rows(self, spark: SparkSession, markers: DataFrame) -> DataFrame:
-        """Rows of the chunks named by a micro-batch of markers (partition-pruned read)."""
-        ids = [int(r.value) for r in markers.collect()]
-        data = spark.read.schema(f"{self.schema}, {CHUNK} BIGINT").parquet(self.data_path)
-        return data.where(F.col(CHUNK).isin(ids)).drop(CHUNK)
+def prepare_replay(df: DataFrame, folder: str, order: Sequence[str], batches: int) -> Replay:
+    """Write ``df`` for replay by the ``order`` columns in at most ``batches`` micro-batches."""
+    spark = df.sparkSession
+    data_path = f"{folder}/data-{uuid.uuid4().hex}"
+    df.repartitionByRange(max(1, batches), *order).write.parquet(data_path)
+    files = sorted(n for n in child_names(spark, data_path) if n.endswith(".parquet"))
+    for n, name in enumerate(files):
+        set_mtime(spark, f"{data_path}/{name}", FIRST_FILE_MS + n * FILE_STEP_MS)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    replay = Replay(data_path, schema, len(files))
+    write_text(spark, f"{folder}/replay.json", json.dumps(dataclasses.asdict(replay)))
+    return replay
 
-    def table_stream(self, spark: SparkSession) -> DataFrame:
-        """All chunk rows as a plain file stream, chunks in arrival order (files
-        within a chunk in any order), about one chunk's files per trigger; for jobs
-        that use Spark's own watermark and state on rows."""
-        per_trigger = max(1, -(-self.files // max(1, self.chunks)))
-        return (spark.readStream.schema(f"{self.schema}, {CHUNK} BIGINT")
-                .option("maxFilesPerTrigger", per_trigger).parquet(self.data_path)
-                .drop(CHUNK))
 
+def open_replay(spark: SparkSession, folder: str, build: Callable[[], DataFrame],
+                order: Sequence[str], sized_by: DataFrame, rows_per_batch: int) -> Replay:
+    """The replay in ``folder``, or a new one of the rows that ``build`` gives.
 
-def _chunk_ids(spark: SparkSession, data_path: str) -> list[int]:
-    """Chunk ids from the partition folder names: a listing, not a scan of the rows."""
-    prefix = f"{CHUNK}="
-    return sorted(int(n[len(prefix):]) for n in child_names(spark, data_path)
-                  if n.startswith(prefix))
+    There is one micro-batch per ``rows_per_batch`` rows of ``sized_by``, the stored
+    table behind the rows, whose count comes from file footers.
+    """
+    done = Replay.load(spark, folder)
+    if done is not None:
+        return done
+    return prepare_replay(build(), folder, order, -(-sized_by.count() // rows_per_batch))
 
 
-def _batches(rows: int, target_rows: int) -> int:
-    return max(2, -(-rows // max(1, target_rows)))
+def with_end_row(rows: DataFrame, source: DataFrame, time_col: str, arrival_col: str,
+                 ahead_ms: int) -> DataFrame:
+    """``rows`` and a last one, without a key, ``ahead_ms`` after the latest event time of
+    ``source``: it moves the watermark past every window that is open when the input ends."""
+    last = source.agg((F.max(time_col) + ahead_ms).alias(time_col),
+                      (F.max(arrival_col) + 1).alias(arrival_col))
+    return rows.unionByName(last.where(F.col(time_col).isNotNull()), allowMissingColumns=True)
 
 
-def _width(lo: int | None, hi: int | None, batches: int) -> int:
-    if lo is None:
-        return 1
-    return max(1, -(-(int(hi) - int(lo) + 1) // max(1, batches)))
+class StopReplay(Exception):
+    """Raised inside a batch to stop a query on purpose, as after a lost driver."""
 
 
-def prepare_replay(df: DataFrame, folder: str, arrival: Column, chunk_width: int | None = None,
-                   batches: int | None = None, target_rows: int = 100_000) -> Replay:
-    """Cut ``df`` into chunks by arrival range and write them for replay.
+def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+          mode: str = "append", stop_after: int | None = None) -> None:
+    """Hand every micro-batch to ``handle`` until the source is exhausted.
 
-    ``arrival`` is the leading arrival-order column (epoch ms or an offset);
-    rows sharing a chunk are replayed in the same micro-batch.  The width is
-    ``chunk_width`` arrival units, or the arrival span divided into ``batches``
-    chunks, or into about one chunk per ``target_rows`` rows (row count and span
-    come from one aggregate).
+    A later call with the same checkpoint goes on where this one ended.  ``stop_after``
+    breaks off before the micro-batch after that many new ones.
     """
-    spark = df.sparkSession
-    if chunk_width is None:
-        n, lo, hi = df.select(F.count(F.lit(1)), F.min(arrival), F.max(arrival)).first()
-        if batches is None:
-            batches = _batches(n, target_rows)
-        chunk_width = _width(lo, hi, batches)
-    chunk = F.floor(arrival / F.lit(chunk_width)).cast("bigint")
-    data_path, marker_path = f"{folder}/data", f"{folder}/markers"
-    # a chunk is written by one task, so there is one file per chunk, not one per task and chunk
-    (df.withColumn(CHUNK, chunk).repartition(CHUNK).write.mode("errorifexists")
-     .partitionBy(CHUNK).parquet(data_path))
-    ids = _chunk_ids(spark, data_path)
-    base = 1_000_000_000_000
-    files = 0
-    for n, cid in enumerate(ids):
-        write_text(spark, f"{marker_path}/chunk-{n:09d}.txt", str(cid), mtime_ms=base + n * 1000)
-        # data files of a chunk get times after the previous chunk's, so a plain file
-        # stream over the data also reads the chunks in arrival order
-        part = f"{data_path}/{CHUNK}={cid}"
-        parts = sorted(f for f in child_names(spark, part) if f.endswith(".parquet"))
-        for j, name in enumerate(parts):
-            set_mtime(spark, f"{part}/{name}", base + n * 1_000_000 + j)
-        files += len(parts)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    replay = Replay(data_path, marker_path, schema, len(ids), files)
-    write_text(spark, f"{folder}/replay.json", json.dumps(dataclasses.asdict(replay)))
-    return replay
+    done = {"n": 0}
+
+    def step(rows: DataFrame, batch_id: int) -> None:
+        if stop_after is not None and done["n"] >= stop_after:
+            raise StopReplay()
+        handle(rows, batch_id)
+        done["n"] += 1
+
+    query = (stream.writeStream.outputMode(mode).foreachBatch(step)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    except Exception as exc:
+        if stop_after is None or "StopReplay" not in str(exc):
+            raise
+
+
+def drain_to_files(stream: DataFrame, folder: str, name: str = "out", mode: str = "append",
+                   stop_after: int | None = None) -> DataFrame:
+    """Write every micro-batch under ``folder``/``name`` and return all of them.
+
+    A repeated micro-batch replaces its own files, so each row is there once.
+    """
+    out = f"{folder}/{name}"
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    drain(stream, f"{folder}/{name}-checkpoint", write, mode, stop_after)
+    spark = stream.sparkSession
+    if not child_names(spark, out):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(f"{out}/batch=*")

@@ -1,7 +1,6 @@
-"""User logic on windows and co-groups, and the state-store first-seen stream.
+"""User logic on windows and co-groups, and event time on streams.
 
-Readings are generated for the test; a far-future reading at the end moves the
-watermark past every window, as the end of a bounded input would.
+Readings are generated for the test.
 """
 
 from __future__ import annotations
@@ -10,9 +9,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from chargeflow.operators.lists import cogroup_process, window_process
-from chargeflow.operators.windows import first_by, window_agg
+from chargeflow.operators.windows import window_agg
 from chargeflow.sources.tables import BMS_SCHEMA
-from chargeflow.streaming.first_seen import first_seen_stream
 from tests.helpers import bag
 
 BASE = 1_704_067_200_000
@@ -59,29 +57,6 @@ def test_cogroup_process_sees_empty_sides(spark):
     assert any(r.na == 0 for r in out) and any(r.nb == 0 for r in out)
 
 
-def test_first_seen_stream_matches_batch(spark, work_dir):
-    data = rows()
-    data.append((999, BASE + 10**9, "A", "bill", BASE + 10**9, None, 0.5, 30.0, "T01", 1.0))
-    df = spark.createDataFrame(data, BMS_SCHEMA)
-    # files in event-time order, one per write, so no row is behind the watermark
-    for n, (lo, hi) in enumerate([(0, 20), (20, 40), (40, 60), (60, 1000)]):
-        part = df.where((F.col("ingestSeq") >= lo) & (F.col("ingestSeq") < hi)).coalesce(1)
-        part.write.parquet(f"{work_dir}/in/part={n}")
-    stream = spark.readStream.schema(BMS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
-        f"{work_dir}/in/part=*")
-    out = first_seen_stream(stream, ["id"], "uptTime", 60_000, ["arrivalMs", "ingestSeq"],
-                            ["uptTime", "soc"])
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/out")
-         .option("checkpointLocation", f"{work_dir}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(f"{work_dir}/out").select(
-        "id", "uptTimeStart", "arrivalMs", "ingestSeq", "uptTime", "soc")
-    want = window_agg(df.where(F.col("ingestSeq") < 999), ["id"], "uptTime", 60_000, [
-        first_by(["arrivalMs", "ingestSeq", "uptTime", "soc"], ["arrivalMs", "ingestSeq"], "f")
-    ]).select("id", "uptTimeStart", "f.*")
-    assert bag(got.collect()) == bag(want.collect())
-
-
 def test_promote_event_time_once(spark, work_dir):
     from chargeflow.streaming.eventtime import event_time_column, promote_event_time
 

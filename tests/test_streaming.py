@@ -1,4 +1,4 @@
-"""Streaming jobs equal their batch definitions, survive a stop and ignore retries.
+"""Streaming jobs equal their batch definitions at every pace, and resume after a stop.
 
 The readings are generated for the test: three chargers, late rows and copies.
 """
@@ -7,16 +7,22 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from chargeflow.operators.panes import accepted_rows, classify, lateness_panes
+from chargeflow.operators.panes import accepted_rows, classify, lateness_panes, tick_panes
+from chargeflow.operators.windows import first_by
+from chargeflow.plans import jobs, topics
+from chargeflow.plans.bill import bill_minute_metrics_table
 from chargeflow.plans.device import device_metrics
-from chargeflow.sources.tables import BMS_SCHEMA
-from chargeflow.streaming.replay import prepare_replay
-from chargeflow.streaming.windows import WindowSpec, WindowStreamJob
+from chargeflow.sources.tables import BMS_SCHEMA, kv_writes
+from chargeflow.streaming.fs import child_names
+from chargeflow.streaming.replay import drain, prepare_replay
 from tests.helpers import bag
 
 BASE = 1_704_067_200_000
+ARRIVAL = ["arrivalMs", "ingestSeq"]
+WINDOW = ["id", "uptTimeStart", "uptTimeEnd"]
 
 
 def generated(spark, n=240, seed=7):
@@ -33,71 +39,128 @@ def generated(spark, n=240, seed=7):
     return spark.createDataFrame(rows, BMS_SCHEMA)
 
 
-def spec(emit, lateness, **kw):
-    return WindowSpec(keys=["id"], time_col="uptTime", size_ms=60_000,
-                      arrival=("arrivalMs", "ingestSeq"), emit=emit, lateness_ms=lateness, **kw)
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory) -> str:
+    """Generated readings stored as the battery table."""
+    folder = str(tmp_path_factory.mktemp("readings"))
+    generated(spark).coalesce(1).write.parquet(f"{folder}/bms_readings.parquet")
+    return folder
 
 
-def run(spark, df, s, folder, batches=5, stop_after=None, resume=False):
-    replay = prepare_replay(df, f"{folder}/source", F.col("arrivalMs"), batches=batches) \
-        if not resume else resume
-    job = WindowStreamJob(spark, s, replay, folder)
-    job.run(stop_after=stop_after)
-    return job, replay
+def seen(spark, data_dir, delay_ms, lateness_ms):
+    readings = spark.read.schema(BMS_SCHEMA).parquet(f"{data_dir}/bms_readings.parquet")
+    return accepted_rows(classify(readings, "uptTime", 60_000, ARRIVAL, delay_ms=delay_ms,
+                                  lateness_ms=lateness_ms))
 
 
-def test_replay_batches_follow_arrival_order(spark, work_dir):
-    df = generated(spark)
-    replay = prepare_replay(df, f"{work_dir}/src", F.col("arrivalMs"), batches=6)
-    seen = []
+def maxima(delay_ms, lateness_ms=0):
+    return lambda spark, d: seen(spark, d, delay_ms, lateness_ms).groupBy(*WINDOW).agg(
+        F.max("soc").alias("maxSoc"))
 
-    def collect(markers, batch_id):
-        rows = replay.rows(spark, markers).select("arrivalMs", "ingestSeq").collect()
-        seen.append((batch_id, min(rows), max(rows)) if rows else (batch_id, None, None))
 
-    (replay.stream(spark).writeStream.foreachBatch(collect)
-     .option("checkpointLocation", f"{work_dir}/ck").trigger(availableNow=True).start()
-     .awaitTermination())
-    spans = [s for s in sorted(seen) if s[1] is not None]
-    assert len(spans) == replay.chunks
-    for (_, _, hi), (_, lo, _) in zip(spans, spans[1:]):
+def metrics(*columns):
+    return lambda spark, d: device_metrics(
+        seen(spark, d, 0, 300_000).drop("uptTimeStart", "uptTimeEnd")).select(*WINDOW, *columns)
+
+
+def first_readings(spark, d):
+    columns = ["ingestSeq", "arrivalMs", "uptTime", "soc"]
+    return seen(spark, d, 120_000, 0).groupBy(*WINDOW).agg(
+        first_by(columns, ARRIVAL, "f")).select(*WINDOW, "f.*")
+
+
+WINDOW_JOBS = {
+    jobs.device_minute_max_soc_job: maxima(0),
+    jobs.device_minute_fire_purge_job: maxima(120_000),
+    jobs.device_minute_expiry_trigger_job: lambda s, d: maxima(120_000)(s, d).drop("maxSoc"),
+    jobs.device_minute_early_firing_job: lambda s, d: tick_panes(
+        seen(s, d, 120_000, 0), ["id"], "soc", "maxSoc", 1_000),
+    jobs.device_minute_lateness_panes_job: lambda s, d: lateness_panes(
+        seen(s, d, 0, 300_000), ["id"], "soc", "maxSoc", ARRIVAL),
+    jobs.device_window_first_seen_job: first_readings,
+    jobs.device_minute_final_after_lateness: maxima(0, 300_000),
+    jobs.device_minute_delta_late_repair: metrics("maxKwhMeter", "minuteKwh"),
+    jobs.device_minute_metrics_stream_job: metrics("maxSoc", "maxT", "maxTCode", "maxKwhMeter",
+                                                   "minuteKwh"),
+}
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS, ids=lambda job: job.__name__)
+def test_window_job_resumes_and_equals_batch(spark, data_dir, work_dir, job):
+    want = bag(WINDOW_JOBS[job](spark, data_dir).collect())
+    job(spark, data_dir, f"{work_dir}/stopped", rows_per_batch=70, stop_after=2)
+    resumed = job(spark, data_dir, f"{work_dir}/stopped", rows_per_batch=70)
+    assert bag(resumed.collect()) == want
+
+
+def test_pace_changes_no_pane(spark, data_dir, work_dir):
+    whole = jobs.device_minute_lateness_panes_job(spark, data_dir, f"{work_dir}/whole")
+    assert bag(whole.collect()) == bag(
+        WINDOW_JOBS[jobs.device_minute_lateness_panes_job](spark, data_dir).collect())
+
+
+def test_last_revision_of_update_mode_is_the_final_value(spark, data_dir, work_dir):
+    out = jobs.device_minute_update_mode_job(spark, data_dir, work_dir, rows_per_batch=70)
+    last = out.groupBy(*WINDOW).agg(F.max_by("maxSoc", "batchId").alias("maxSoc"))
+    assert bag(last.collect()) == bag(maxima(0, 300_000)(spark, data_dir).collect())
+
+
+def test_replay_gives_arrival_ranges_in_order(spark, work_dir):
+    """Half of the rows arrive in one millisecond and are still split over batches."""
+    df = generated(spark).withColumn("arrivalMs", F.when(F.col("ingestSeq") < 120, BASE)
+                                     .otherwise(F.col("arrivalMs") + 10_000))
+    replay = prepare_replay(df, f"{work_dir}/src", ARRIVAL, batches=6)
+    spans = []
+
+    def collect(rows, batch_id):
+        found = rows.select(*ARRIVAL).collect()
+        spans.append((min(found), max(found), len(found)))
+
+    drain(replay.stream(spark), f"{work_dir}/ck", collect)
+    assert len(spans) == replay.batches > 4
+    assert max(n for _, _, n in spans) < 80
+    for (_, hi, _), (lo, _, _) in zip(spans, spans[1:]):
         assert tuple(hi) < tuple(lo)
 
 
-def test_panes_stream_equals_batch(spark, work_dir):
-    df = generated(spark)
-    s = spec("panes", 300_000, pane_value="soc", pane_out="maxSoc")
-    job, _ = run(spark, df, s, work_dir)
-    c = classify(df, "uptTime", 60_000, ["arrivalMs", "ingestSeq"], lateness_ms=300_000)
-    want = lateness_panes(c, ["id"], "soc", "maxSoc", ["arrivalMs", "ingestSeq"])
-    cols = ["id", "uptTimeStart", "uptTimeEnd", "paneSeq", "pane", "maxSoc"]
-    assert bag(job.result().select(cols).collect()) == bag(want.select(cols).collect())
-
-
-def test_upsert_stream_resumes_after_stop(spark, work_dir):
-    df = generated(spark)
-    s = spec("upsert", 300_000, maxes={"maxSoc": "soc", "maxKwhMeter": "kwhMeter"},
-             delta=("maxKwhMeter", "minuteKwh"))
-    job, replay = run(spark, df, s, work_dir, stop_after=2)
-    job, _ = run(spark, df, s, work_dir, resume=replay)
-    acc = accepted_rows(classify(df, "uptTime", 60_000, ["arrivalMs", "ingestSeq"],
-                                 lateness_ms=300_000)).drop("uptTimeStart", "uptTimeEnd")
-    want = device_metrics(acc).select("id", "uptTimeStart", "uptTimeEnd", "maxSoc",
-                                      "maxKwhMeter", "minuteKwh")
-    got = job.result().select("id", "uptTimeStart", "uptTimeEnd", "maxSoc", "maxKwhMeter",
-                              "minuteKwh")
-    assert bag(got.collect()) == bag(want.collect())
-
-
-def test_retried_batch_leaves_result_unchanged(spark, work_dir):
-    df = generated(spark)
-    s = spec("close", 0, maxes={"maxSoc": "soc"})
-    job, replay = run(spark, df, s, work_dir)
-    before = bag(job.result().collect())
-    markers = spark.read.text(replay.marker_path)
-    first = markers.where(F.input_file_name().contains("chunk-000000000"))
-    job.process(first, 0)
-    assert bag(job.result().collect()) == before
+def test_unfinished_replay_is_written_anew(spark, data_dir, work_dir):
+    readings = spark.read.parquet(f"{data_dir}/bms_readings.parquet")
+    readings.limit(3).write.parquet(f"{work_dir}/source/data-unfinished")
+    out = jobs.replay_readings_stream(spark, data_dir, work_dir, rows_per_batch=100)
+    assert bag(out.collect()) == bag(readings.select(*out.columns).collect())
+
+
+def test_key_value_snapshot_resumes(spark, small_dir, work_dir):
+    jobs.kv_snapshot_upsert_job(spark, small_dir, work_dir, rows_per_batch=20, stop_after=1)
+    got = jobs.kv_snapshot_upsert_job(spark, small_dir, work_dir, rows_per_batch=20)
+    newest = {}
+    for row in kv_writes(spark, small_dir).orderBy("writeSeq").collect():
+        newest[row.key] = (row.value, row.writeSeq)
+    assert {r.key: (r.value, r.writeSeq) for r in got.collect()} == {
+        k: v for k, v in newest.items() if v[0] is not None}
+
+
+@pytest.mark.parametrize("job, batch", [
+    (topics.sample_text_ten_second_max_job, topics.sample_text_ten_second_max),
+    (topics.charging_topic_second_max_by_bill_job, topics.charging_second_max_by_bill)],
+    ids=["sample_text", "charging"])
+def test_sql_on_a_stream_equals_batch(spark, small_dir, work_dir, job, batch):
+    got = job(spark, small_dir, work_dir)
+    assert bag(got.collect()) == bag(batch(spark, small_dir).select(*got.columns).collect())
+
+
+def test_topic_scan_sets_messages_without_time_aside(spark, work_dir):
+    """The messages are made up for the test."""
+    values = ['{"UptTime": 1704067200000, "Name": "a"}', '{"Name": "b"}', "", '{"UptTime": 1} x']
+    rows = [(n, "sample_epoch", None, v, BASE) for n, v in enumerate(values)]
+    spark.createDataFrame(rows, "msgOffset BIGINT, topic STRING, msgKey STRING, value STRING, "
+                                "publishMs BIGINT").write.parquet(
+        f"{work_dir}/charge_messages.parquet")
+    got = topics.sample_epoch_topic_scan_job(spark, work_dir, f"{work_dir}/job").collect()
+    assert [(r.msgOffset, r.UptTime, r.Name) for r in got] == [(0, BASE, "a")]
+    aside = spark.read.parquet(f"{work_dir}/job/aside/batch=*")
+    assert {r.msgOffset: r.reason for r in aside.collect()} == {
+        1: "no time", 2: "empty", 3: "malformed"}
 
 
 def test_upsert_table_retries_compaction_and_deletes(spark, work_dir):
@@ -123,13 +186,8 @@ def test_upsert_table_retries_compaction_and_deletes(spark, work_dir):
 
 
 def test_stateful_bill_stream_resumes_after_stop(spark, small_dir, work_dir):
-    from chargeflow.plans.bill import bill_minute_metrics_table
-    from chargeflow.plans.jobs import run_bill_minute_metrics
-
-    from chargeflow.streaming.fs import child_names
-
-    run_bill_minute_metrics(spark, small_dir, work_dir, stop_after=1)
+    jobs.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000, stop_after=1)
     committed = [n for n in child_names(spark, f"{work_dir}/checkpoint/commits") if n.isdigit()]
     assert committed == ["0"]
-    resumed = run_bill_minute_metrics(spark, small_dir, work_dir)
+    resumed = jobs.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000)
     assert bag(resumed.collect()) == bag(bill_minute_metrics_table(spark, small_dir).collect())
