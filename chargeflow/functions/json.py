@@ -81,7 +81,11 @@ def with_object(df: DataFrame, value: str = "value", out: str = "obj",
     The parse runs inside a one-element generator.  A filter on a projected parse
     would be pushed under the projection by the optimizer and parse every message
     twice; filters do not pass a generator, so each message is parsed once.
+
+    Of a repeated field the last counts.  Only the session can tell Spark's parser so, and it
+    must still do so when the result is computed; the setting is therefore left in place.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.select("*", F.explode_outer(F.array(parse_object(value))).alias(out))
     return parsed.where(F.col(out).isNotNull()) if readable_only else parsed
 
@@ -132,6 +136,19 @@ def is_array(k: Column) -> Column:
     return k.startswith("ARRAY")
 
 
+def json_type(v: Column) -> Column:
+    """JSON Schema's name for the type of a VARIANT; a number with a whole value is an
+    ``integer``, however it is spelled."""
+    k = kind(v)
+    value = F.try_variant_get(v, "$", "double")
+    whole = (F.when(k.startswith("DECIMAL"), _text(v).rlike(r"^-?[0-9]+(\.0*)?\z"))
+             .otherwise(value == F.rint(value)))
+    return (F.when(is_null(k), "null").when(is_string(k), "string").when(k == "BOOLEAN", "boolean")
+            .when(is_object(k), "object").when(is_array(k), "array")
+            .when(is_integer(k), "integer")
+            .when(is_number(k), F.when(whole, "integer").otherwise("number")))
+
+
 def _text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.functions.time import DAY_MS, MINUTE_MS
+from chargeflow.functions.time import DAY_MS, MINUTE_MS, window_start
 from chargeflow.operators.delta import window_delta
 from chargeflow.operators.lists import ordered_list
 from chargeflow.operators.windows import first_by, peak_label, window_agg
@@ -208,3 +208,33 @@ def device_minute_reading_lists(spark: SparkSession, data_dir: str) -> DataFrame
     lst = ordered_list(READING_FIELDS, ["uptTime", "arrivalMs", "ingestSeq"], "readings")
     out = window_agg(tables.bms(spark, data_dir), ["id"], "uptTime", MINUTE_MS, [lst])
     return out.withColumn("n", F.size("readings").cast("bigint"))
+
+
+def network_minute_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active bills, active chargers and total output power of the whole network per minute.
+
+    A bill adds its highest power of the minute.  Each reading counts once under its bill and
+    once under its charger, so copies fold on the map side and a minute ends as two counts and
+    a sum over small groups.
+    """
+    pile = tables.pile(spark, data_dir)
+    members = F.explode(F.array(
+        F.struct(F.col("billId").alias("bill"), F.lit(None).cast("string").alias("charger"),
+                 F.col("directPower").alias("power")),
+        F.struct(F.lit(None).cast("string").alias("bill"), F.col("id").alias("charger"),
+                 F.lit(None).cast("double").alias("power")))).alias("m")
+    seen = (pile.select(window_start("uptTime", MINUTE_MS).alias("uptTimeStart"), members)
+            .groupBy("uptTimeStart", "m.bill", "m.charger").agg(F.max("m.power").alias("power")))
+    return seen.groupBy("uptTimeStart").agg(
+        F.count("bill").alias("bills"), F.count("charger").alias("chargers"),
+        F.sum("power").alias("totalDirectPower"))
+
+
+NETWORK_MINUTE_LOAD_SQL = """
+WITH p AS (SELECT *, uptTime - uptTime % 60000 AS s FROM pile_readings),
+b AS (SELECT s, billId, max(directPower) AS power FROM p GROUP BY 1, 2),
+t AS (SELECT s, sum(power) AS total FROM b GROUP BY 1)
+SELECT s AS uptTimeStart, count(DISTINCT billId) AS bills, count(DISTINCT id) AS chargers,
+       any_value(total) AS totalDirectPower
+FROM p JOIN t USING (s) GROUP BY 1
+"""

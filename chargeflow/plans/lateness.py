@@ -215,3 +215,38 @@ SELECT id, s AS uptTimeStart, s + 60000 AS uptTimeEnd, maxSoc, maxT, maxTCode, m
            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS minuteKwh
 FROM a
 """
+
+
+def device_minute_backfill_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charger minutes whose streamed maxima lack readings that came after the 300 s lateness.
+
+    Each is listed with its streamed and its full value, so replacing the first by the second
+    gives the full batch result.
+    """
+    counted = F.col("lateness") != DROPPED
+    measures = {"soc": "MaxSoc", "tMax": "MaxT", "kwhMeter": "MaxKwhMeter"}
+    aggs = [agg for value, name in measures.items() for agg in (
+        F.max(F.when(counted, F.col(value))).alias(f"streamed{name}"),
+        F.max(value).alias(f"batch{name}"))]
+    minutes = classified_readings(spark, data_dir).groupBy("id", "uptTimeStart", "uptTimeEnd").agg(
+        *aggs, F.count_if(~counted).alias("droppedRows"), F.count_if(counted).alias("_counted"))
+    wrong = F.col("_counted") == 0
+    for name in measures.values():
+        wrong = wrong | ~F.col(f"streamed{name}").eqNullSafe(F.col(f"batch{name}"))
+    return minutes.where(wrong).drop("_counted")
+
+
+DEVICE_MINUTE_BACKFILL_LIST_SQL = WATERMARK_CTE.format(delay=0) + """
+, k AS (SELECT *, wm IS NULL OR wm < e - 1 + 300000 AS counted FROM c),
+g AS (SELECT id, s AS uptTimeStart, e AS uptTimeEnd,
+             max(soc) FILTER (WHERE counted) AS streamedMaxSoc, max(soc) AS batchMaxSoc,
+             max(tMax) FILTER (WHERE counted) AS streamedMaxT, max(tMax) AS batchMaxT,
+             max(kwhMeter) FILTER (WHERE counted) AS streamedMaxKwhMeter,
+             max(kwhMeter) AS batchMaxKwhMeter,
+             count(*) FILTER (WHERE NOT counted) AS droppedRows, bool_or(counted) AS streamed
+      FROM k GROUP BY 1, 2, 3)
+SELECT * EXCLUDE (streamed) FROM g
+WHERE NOT streamed OR streamedMaxSoc IS DISTINCT FROM batchMaxSoc
+   OR streamedMaxT IS DISTINCT FROM batchMaxT
+   OR streamedMaxKwhMeter IS DISTINCT FROM batchMaxKwhMeter
+"""

@@ -8,7 +8,7 @@ per message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from chargeflow.functions.schema_doc import (LOOSE_SCALARS, decode_fields, has_r
                                              schema_from_document)
 from chargeflow.functions.time import rfc3339_utc_to_timestamp
 from chargeflow.operators.dedup import first_arrival
+from chargeflow.operators.latest import latest_by_key, lookup
 from chargeflow.session import run_folder
 from chargeflow.sources import tables
 from chargeflow.sources.files import write_table
@@ -251,3 +252,95 @@ def decode_declared(df: DataFrame, schema: T.StructType, loose: bool = True) ->
     cols = decode_fields(F.col("obj"), schema, scalars) if scalars else \
         decode_fields(F.col("obj"), schema)
     return df.select("msgOffset", *cols)
+
+
+def bill_cost_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, tariff, cost and settlement state of every bill that was metered or opened."""
+    metered = tables.meter(spark, data_dir).groupBy("billId").agg(
+        (F.max("kwhMeter") - F.min("kwhMeter")).alias("kwhUsed"))
+    opened = _with_fields(topic_objects(spark, data_dir, BILL_OPEN, readable_only=True),
+                          ["BillID", "Tariff"])
+    opened = opened.select("msgOffset", J.read(J.read_string, "BillID").alias("billId"),
+                           J.read(J.coerce_double, "Tariff").alias("tariff"))
+    # A bill of "" gives no row: the test sits after the aggregate, so messages are parsed once.
+    tariffs = opened.groupBy("billId").agg(
+        F.max_by("tariff", F.when(F.col("tariff").isNotNull(), F.col("msgOffset")))
+        .alias("tariff")).where(F.col("billId") != "")
+    state = latest_by_key(tables.kv_writes(spark, data_dir), ["key"], "writeSeq", ["value"])
+    priced = metered.join(tariffs, "billId", "full").withColumn(
+        "cost", F.col("kwhUsed") * F.col("tariff"))
+    return lookup(priced, state.select("key", F.col("value").alias("state")),
+                  F.concat(F.lit("bill:"), F.col("billId"), F.lit(":state")), "key", ["state"])
+
+
+BILL_COST_STATEMENT_SQL = r"""
+WITH m AS (SELECT msgOffset, try_cast(trim(value, E' \t\n\r') AS JSON) AS t
+           FROM charge_messages WHERE topic = 'bill_open'),
+o AS (SELECT msgOffset, json_extract_string(t, '$."BillID"') AS billId,
+             CASE WHEN json_type(t, '$."Tariff"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    OR (json_type(t, '$."Tariff"') = 'VARCHAR' AND regexp_full_match(
+                        json_extract_string(t, '$."Tariff"'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+                  THEN try_cast(json_extract_string(t, '$."Tariff"') AS DOUBLE) END AS tariff
+      FROM m WHERE json_type(t) = 'OBJECT' AND json_type(t, '$."BillID"') = 'VARCHAR'),
+p AS (SELECT billId, arg_max(tariff, msgOffset) FILTER (WHERE tariff IS NOT NULL) AS tariff
+      FROM o WHERE billId <> '' GROUP BY 1),
+u AS (SELECT billId, max(kwhMeter) - min(kwhMeter) AS kwhUsed FROM meter_readings GROUP BY 1),
+kv AS (SELECT key, value FROM kv_writes
+       QUALIFY row_number() OVER (PARTITION BY key ORDER BY writeSeq DESC) = 1)
+SELECT billId, kwhUsed, tariff, kwhUsed * tariff AS cost, kv.value AS state
+FROM u FULL JOIN p USING (billId) LEFT JOIN kv ON kv.key = 'bill:' || billId || ':state'
+"""
+
+
+def declared_fields(docs: DataFrame) -> DataFrame:
+    """``topic, field, type, required`` of every top-level property of the JSON Schema
+    documents in ``docs`` (``topic, schemaDoc``)."""
+    doc = F.try_parse_json("schemaDoc")
+    required = F.coalesce(F.try_variant_get(doc, "$.required", "array<string>"),
+                          F.array().cast("array<string>"))
+    properties = F.try_variant_get(doc, "$.properties", "map<string,variant>")
+    return (docs.select("topic", required.alias("_required"),
+                        F.explode(properties).alias("field", "_property"))
+            .select("topic", "field", F.try_variant_get("_property", "$.type", "string").alias("type"),
+                    F.array_contains("_required", F.col("field")).alias("required")))
+
+
+def topic_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each topic leave out, null or mistype each declared field.
+
+    Every message is taken apart once into its fields, which are counted by JSON type; the
+    declared fields then look their counts up.  So the work does not grow with the number of
+    declared fields, and documents are never collected.  A property without a type takes any.
+    """
+    declared = declared_fields(tables.topic_schemas(spark, data_dir))
+    found = topic_objects(spark, data_dir, None, readable_only=True)
+    # The empty name stands for the message itself, next to its fields.
+    entries = F.explode(F.concat(
+        F.array(F.struct(F.lit(True).alias("whole"), F.lit("").alias("key"),
+                         F.lit(None).cast("variant").alias("value"))),
+        F.transform(F.map_entries(F.try_variant_get("obj", "$", "map<string,variant>")),
+                    lambda e: F.struct(F.lit(False).alias("whole"), e["key"].alias("key"),
+                                       e["value"].alias("value"))))).alias("e")
+    counts = (found.select("topic", entries)
+              .select("topic", "e.whole", F.col("e.key").alias("field"),
+                      J.json_type(F.col("e.value")).alias("found"))
+              .groupBy("topic", "whole", "field", "found").agg(F.count(F.lit(1)).alias("n")))
+    readable = counts.where("whole").select("topic", F.col("n").alias("readable"))
+    fields = counts.where("NOT whole").select("topic", "field", "found", "n")
+    given = F.col("found") != "null"
+    fits = F.coalesce((F.col("found") == F.col("type")) | (
+        (F.col("type") == "number") & (F.col("found") == "integer")), F.lit(True))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("bigint"))
+
+    checked = (declared.join(fields, ["topic", "field"], "left")
+               .groupBy("topic", "field", "required")
+               .agg(total(~given).alias("nulls"),
+                    total(given & ~fits).alias("mistyped"),
+                    total(given & fits).alias("valid")))
+    checked = checked.join(readable, "topic", "left").withColumn(
+        "readable", F.coalesce("readable", F.lit(0).cast("bigint")))
+    missing = F.col("readable") - F.col("nulls") - F.col("mistyped") - F.col("valid")
+    return checked.select("topic", "field", "required", "readable", missing.alias("missing"),
+                          "nulls", "mistyped", "valid")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions import json as J
 from chargeflow.functions.schema_doc import decode_value, schema_from_document
 from chargeflow.functions.time import iso_zoned_text, rfc3339_utc_to_ms, unix_time_text
+from chargeflow.plans import messages
 from pyspark.sql import types as T
 
 
@@ -138,3 +139,21 @@ def test_number_in_a_text_field_keeps_its_spelling(spark):
     got = df.select("value", J.coerce_string(field, None, J.field_text("value", "a")).alias("t"))
     assert {r.value: r.t for r in got.collect()} == dict(
         zip(texts, ["10.50", "1e3", "x ", None, None, None]))
+
+
+def test_schema_conformance_counts_fields_by_type(spark, tmp_path):
+    """The messages are made up for the test: text numbers, nulls, a repeated field, a name in
+    the wrong case, and text that is not one object."""
+    doc = ('{"type":"object","properties":{"n":{"type":"integer"},"x":{"type":"number"},'
+           '"it\'s":{"type":"string"}},"required":["n"]}')
+    values = ['{"n":1,"x":1.5,"it\'s":"a"}', '{"n":2.0,"x":3}', '{"n":2.5,"x":"3"}', '{"N":1,"x":null}',
+              '{"n":"1","n":1e3}', ' {"n":[1]} ', '{"n":1} {"n":1}', "[1]", ""]
+    spark.createDataFrame([("t", doc), ("silent", doc)], "topic STRING, schemaDoc STRING") \
+        .write.parquet(f"{tmp_path}/topic_schemas.parquet")
+    spark.createDataFrame([(n, "t", None, v, 0) for n, v in enumerate(values)],
+                          "msgOffset BIGINT, topic STRING, msgKey STRING, value STRING, "
+                          "publishMs BIGINT").write.parquet(f"{tmp_path}/charge_messages.parquet")
+    got = {tuple(r) for r in messages.topic_schema_conformance(spark, str(tmp_path)).collect()}
+    assert got == {("t", "n", True, 6, 1, 0, 2, 3), ("t", "x", False, 6, 2, 1, 1, 2),
+                   ("t", "it's", False, 6, 5, 0, 0, 1), ("silent", "n", True, 0, 0, 0, 0, 0),
+                   ("silent", "x", False, 0, 0, 0, 0, 0), ("silent", "it's", False, 0, 0, 0, 0, 0)}

@@ -140,6 +140,13 @@ def test_key_value_snapshot_resumes(spark, small_dir, work_dir):
         k: v for k, v in newest.items() if v[0] is not None}
 
 
+def test_status_on_arrival_resumes(spark, small_dir, work_dir):
+    jobs.readings_status_enrichment_job(spark, small_dir, f"{work_dir}/a", 900, stop_after=2)
+    resumed = jobs.readings_status_enrichment_job(spark, small_dir, f"{work_dir}/a", 900)
+    whole = jobs.readings_status_enrichment_job(spark, small_dir, f"{work_dir}/b")
+    assert bag(resumed.collect()) == bag(whole.collect())
+
+
 @pytest.mark.parametrize("job, batch", [
     (topics.sample_text_ten_second_max_job, topics.sample_text_ten_second_max),
     (topics.charging_topic_second_max_by_bill_job, topics.charging_second_max_by_bill)],
