@@ -26,6 +26,10 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 DIGITS_TEXT = r"^[0-9]+\z"
 BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
+# What stands before the next number of a JSON text, whole strings included, and the number.
+NEXT_NUMBER = (r'\G((?:[^"0-9-]*+"[^"\\]*+(?:\\.[^"\\]*+)*+")*+[^"0-9-]*+)'
+               r'(-?[0-9][0-9.eE+-]*+)')
+
 END_MARK = "end of message"
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -231,8 +235,12 @@ def coerce_string(v: Column, k: Column | None = None, text: Column | None = None
 
 
 def field_text(message: Column | str, name: str) -> Column:
-    """Field ``name`` of a JSON object message as text, numbers as the message spells them."""
-    return F.from_json(message, T.StructType([T.StructField(name, T.StringType())]))[name]
+    """Field ``name`` of a JSON object message as text, numbers as the message spells them.
+
+    Spark spells numbers anew when it reads them as text, so they are put in quotes first.
+    """
+    quoted = F.regexp_replace(message, NEXT_NUMBER, '$1"$2"')
+    return F.from_json(quoted, T.StructType([T.StructField(name, T.StringType())]))[name]
 
 
 def long_or_digits(v: Column, k: Column | None = None) -> Column:

@@ -133,12 +133,13 @@ def test_numeric_text_is_cut_and_checked_to_its_end(spark):
 
 def test_number_in_a_text_field_keeps_its_spelling(spark):
     """The messages are made up for the test."""
-    texts = ['{"a":10.50}', '{"a":1e3}', '{"a":"x "}', '{"a":null}', '{"A":7}', '{"a":true}']
+    texts = ['{"a":10.50}', '{"a":1e3}', '{"a":"x "}', '{"a":null}', '{"A":7}', '{"a":true}',
+             '{"s":"q\\\\\\" 1.0, \\\\\\"a\\\\\\":2.0","o":{"a":3.0},"a":-4.00}']
     df = J.with_object(spark.createDataFrame([(t,) for t in texts], "value STRING"))
     field = J.field(F.col("obj"), "a")
     got = df.select("value", J.coerce_string(field, None, J.field_text("value", "a")).alias("t"))
     assert {r.value: r.t for r in got.collect()} == dict(
-        zip(texts, ["10.50", "1e3", "x ", None, None, None]))
+        zip(texts, ["10.50", "1e3", "x ", None, None, None, "-4.00"]))
 
 
 def test_schema_conformance_counts_fields_by_type(spark, tmp_path):
