@@ -169,13 +169,13 @@ def test_sample_epoch_views_and_function(spark, tiny):
     assert got[20][1:] == ("2019-03-18T10:01:37Z", "zhangsan", 10, 2)
     assert got[21][1:] == (None, "li电", 10, 2)
     assert got[20][0] == dt.datetime.fromtimestamp(1552874497)
-    scanned = rows_by(jobs.sample_epoch_topic_scan_job(spark, tiny))
+    scanned = rows_by(topics.sample_epoch_topic_scan_job(spark, tiny))
     assert scanned == {20: (1552874497000, "2019-03-18T10:01:37Z", "zhangsan", 10, 2),
                        21: (1552874557000, None, "li电", 10, 2)}
 
 
 def test_charging_topic_scan(spark, tiny):
-    got = rows_by(jobs.charging_topic_scan_job(spark, tiny))
+    got = rows_by(topics.charging_topic_scan_job(spark, tiny))
     assert sorted(got) == [1, 2, 3, 4, 5, 10]
     assert got[1][0] == 1717375970398 and got[1][-1] == "2024-06-03 00:52:50"
     assert got[2][0] == 1717375970 and got[2][-1] == "1970-01-20 21:02:55"
