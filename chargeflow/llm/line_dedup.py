@@ -7,6 +7,9 @@ Fingerprints that occur once in the corpus rule their windows out; of the others
 windows equal in all their lines are matched, and longer repeats are found in both
 directions through the windows that follow and precede.  Every window but the first
 of its kind is deleted.
+
+Only whole lines are compared.  The least size is well below that of a passage worth
+removing, so one that starts or ends inside a line still loses the whole lines between.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.llm.tables import read_table, text_function, text_key, written
 
-MIN_WORDS = 50
+MIN_WORDS = 8
 _WINDOWS = "array<struct<mark:bigint,is_new:boolean,content:bigint,first:int,last:int>>"
 
 

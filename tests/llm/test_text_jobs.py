@@ -66,6 +66,16 @@ def test_copies_form_a_group_and_one_document_of_it_stays(docs):
     assert len(kept) == len(set(kept)) and 0 in kept and 1 not in kept
 
 
+def test_a_passage_cut_inside_its_edge_lines_loses_the_whole_lines_between(spark):
+    words = [f"word{i}" for i in range(60)]
+    inner = " ".join(words[20:32]) + "\n" + " ".join(words[32:44])
+    made = [(i, f"{start} {' '.join(words[:20])}\n{inner}\n{' '.join(words[44:])} {start}")
+            for i, start in enumerate(["here", "there"])]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(made, "doc_id int, text string")).collect()}
+    assert found == {0: made[0][1], 1: made[1][1].replace(inner + "\n", "")}
+
+
 def test_links_over_a_chain_name_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
     found = {r["node"]: r["component"]
