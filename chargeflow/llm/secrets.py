@@ -20,9 +20,9 @@ STRONG = {
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}",
 }
 WEAK = {
-    "secret": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/_-]{32})(?=[A-Za-z+/_-]{0,60}[0-9])(?=[a-z0-9+/_-]{0,60}[A-Z])"
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{32})(?=[A-Za-z+/_-]{0,60}[0-9])(?=[a-z0-9+/_-]{0,60}[A-Z])"
               r"(?=[A-Z0-9+/_-]{0,60}[a-z])[A-Za-z0-9+/_-]{32,88}={0,2}(?![A-Za-z0-9+/=_-])",
-    "identifier": r"""(?=[uUlLcCaA])(?<![A-Za-z0-9])(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""",
+    "identifier": r"""(?=[uUlLcCaA])(?<![A-Za-z0-9])(?i:user(?:name)?|login|client_?id|account(?:_?name)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""",
     "endpoint": r"(?<![A-Za-z0-9])[a-z][a-z0-9+]{1,15}://[A-Za-z0-9._~:@-]+",
 }
 KINDS = (*STRONG, *WEAK)

@@ -105,6 +105,17 @@ def test_weak_secret_is_reported_only_beside_an_identifier(spark):
     assert [(s["start"], s["end"]) for s in found[4]] == [(2, 17)]
 
 
+def test_secret_right_after_an_equals_sign_is_reported(spark):
+    # The credentials are made up for the test.
+    token = "aB3/" * 10
+    made = [(1, f"AWS_ACCESS_KEY_ID=AKIA{'ABCD' * 4}\nAWS_SECRET_ACCESS_KEY={token}"),
+            (2, f"AccountName=store1;AccountKey={token * 2}aB3/aB==;"), (3, f"AWS_SECRET_ACCESS_KEY={token}")]
+    found = {r["doc_id"]: r["spans"] for r in secrets.secret_spans(
+        spark.createDataFrame(made, "doc_id int, text string")).collect()}
+    values = {i: [text[s["start"]:s["end"]] for s in found[i] if s["kind"] == 3] for i, text in made}
+    assert values == {1: [token], 2: [f"{token * 2}aB3/aB=="], 3: []}
+
+
 def test_best_vectors_match_all_products(spark):
     made = [(i, [(i * k * 37 % 101) / 50 - 1 for k in range(1, 9)]) for i in range(300)]
     made += [(300, None), (301, [float("nan")] * 8), (302, [0.5, None])]
