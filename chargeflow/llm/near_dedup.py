@@ -170,7 +170,9 @@ def _shards(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           radius: int = RADIUS) -> DataFrame:
-    """``doc_id, text_key, fp, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, text_key, fp, component, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+
+    ``component`` is a fingerprint of the group and tells groups apart whatever their ids.
 
     ``component_id`` is the smallest document id that links lead to, the
     document itself included.  Texts without words have fingerprint zero and are
@@ -190,24 +192,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     names = (groups.join(distinct, F.col("fp") == F.col("node"))
              .groupBy(F.col("component").alias("group")).agg(F.min("smallest").alias("name")))
     named = (named.join(names, F.col("component") == F.col("group"), "left")
-             .select("fp", F.coalesce("name", "smallest").alias("component_id")))
-    return marked.join(named, "fp").select("doc_id", "text_key", "fp", "component_id")
+             .select("fp", "component", F.coalesce("name", "smallest").alias("component_id")))
+    return marked.join(named, "fp").select("doc_id", "text_key", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          radius: int = RADIUS) -> DataFrame:
-    """Keep one document of each group: the one with the smallest id.
+    """Keep one document of each group: the one with the smallest id (null last).
 
-    Among rows that share this id, the one with the smallest text hash stays.
+    Among rows of the group that share this id, the one with the smallest text hash
+    stays.  Different groups may share an id or have none; each keeps its own document.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    best = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.col("doc_id").alias("id")).agg(F.min("text_key").alias("key")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                     F.col("text_key").alias("key"))
+    best = groups.groupBy("component").agg(F.min(place).alias("best")).select("best.id", "best.key")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"),
                        text_key().alias("row_key"))
     kept = rows.join(best, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key")),
                      "left_semi")
-    return kept.dropDuplicates(["row_id"]).select("row.*")
+    return kept.dropDuplicates(["row_id", "row_key"]).select("row.*")
 
 
 def document_near_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,15 @@ def test_copies_form_a_group_and_one_document_of_it_stays(docs):
     assert len(kept) == len(set(kept)) and 0 in kept and 1 not in kept
 
 
+def test_groups_that_share_an_id_or_have_none_each_keep_a_document(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue", "grey")]
+    made = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    table = spark.createDataFrame(made, "doc_id bigint, text string")
+    kept = near_dedup.drop_near_duplicates(table).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], key=str)
+
+
 def test_a_passage_cut_inside_its_edge_lines_loses_the_whole_lines_between(spark):
     words = [f"word{i}" for i in range(60)]
     inner = " ".join(words[20:32]) + "\n" + " ".join(words[32:44])
