@@ -226,6 +226,7 @@ def network_minute_load(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = (pile.select(window_start("uptTime", MINUTE_MS).alias("uptTimeStart"), members)
             .groupBy("uptTimeStart", "m.bill", "m.charger").agg(F.max("m.power").alias("power")))
     return seen.groupBy("uptTimeStart").agg(
+        (F.col("uptTimeStart") + MINUTE_MS).alias("uptTimeEnd"),
         F.count("bill").alias("bills"), F.count("charger").alias("chargers"),
         F.sum("power").alias("totalDirectPower"))
 
@@ -234,7 +235,7 @@ NETWORK_MINUTE_LOAD_SQL = """
 WITH p AS (SELECT *, uptTime - uptTime % 60000 AS s FROM pile_readings),
 b AS (SELECT s, billId, max(directPower) AS power FROM p GROUP BY 1, 2),
 t AS (SELECT s, sum(power) AS total FROM b GROUP BY 1)
-SELECT s AS uptTimeStart, count(DISTINCT billId) AS bills, count(DISTINCT id) AS chargers,
-       any_value(total) AS totalDirectPower
+SELECT s AS uptTimeStart, s + 60000 AS uptTimeEnd, count(DISTINCT billId) AS bills,
+       count(DISTINCT id) AS chargers, any_value(total) AS totalDirectPower
 FROM p JOIN t USING (s) GROUP BY 1
 """

@@ -40,3 +40,9 @@ def test_each_message_is_parsed_once(spark, small_dir):
     plans["quarantined"] = plan(messages.quarantined(tables.messages(spark, small_dir)))
     for name, p in plans.items():
         assert p.count("parseJson") == 1, name
+
+
+def test_network_load_names_both_ends_of_each_minute(spark, small_dir):
+    load = device.network_minute_load(spark, small_dir)
+    assert load.columns == ["uptTimeStart", "uptTimeEnd", "bills", "chargers", "totalDirectPower"]
+    assert load.filter("uptTimeEnd = uptTimeStart + 60000").count() == load.count() > 0
