@@ -30,6 +30,8 @@ SHORTEST_ASSIGNED = 6
 SCOPE_CHARS = 400
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Appending to an array copies it, so matches are placed in blocks of this many.
+_BLOCK = 256
 
 
 def pattern_spans(text: Column, kind: str) -> Column:
@@ -58,8 +60,20 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
     parts = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("found"),
                          long_enough.alias("ok"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")).cast(step)
-    spans = F.aggregate(parts, start, add, lambda state: state["spans"])
+    # Within the one-element array all blocks share one evaluation of the parts.
+    blocks = F.transform(F.array(parts), lambda once: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(once) - 1) / _BLOCK).cast("int")),
+        lambda n: F.slice(once, n * _BLOCK + 1, F.lit(_BLOCK))))[0]
+    all_blocks = f"struct<at:int,spans:array<{_SPANS}>>"
+
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("spans")).cast(step)
+        placed = F.aggregate(block, start, add)
+        return F.struct(placed["at"].alias("at"), F.concat(state["spans"], F.array(placed["spans"]))
+                        .alias("spans")).cast(all_blocks)
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans")).cast(all_blocks)
+    spans = F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["spans"]))
     return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(F.array().cast(_SPANS))
 
 
@@ -129,10 +143,14 @@ def spans_text(spans: str) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_kind(spans: str, kind: str) -> Column:
+    """How many spans are of ``kind``."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document, with counts per strong kind."""
     found = secret_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("strong", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(STRONG)]
+    counts = [count_kind("strong", kind).alias(f"n_{kind}") for kind in STRONG]
     return found.select("doc_id", *counts, F.sha2(spans_text("strong"), 256).alias("base_sha256"),
                         spans_text("spans").alias("spans"))
