@@ -20,13 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def work_path(spark: SparkSession, name: str) -> str:
+    """A new path in the session's shared folder."""
+    return f"{run_folder(spark, 'text')}/{name}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 
     Later steps then read files that every executor can reach, so a lost
     executor costs a re-read and not a recomputation.
     """
-    path = f"{run_folder(df.sparkSession, 'text')}/{name}"
+    path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -36,16 +41,20 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of at most ``BATCH_BYTES``."""
+    bound = spark.conf.get(_BATCH_BYTES).rstrip("b")
+    if not bound.isdigit() or not 0 < int(bound) <= BATCH_BYTES:
+        spark.conf.set(_BATCH_BYTES, str(BATCH_BYTES))
+
+
 def text_function(returns: str):
     """Decorator for an Arrow function over whole texts (``F.arrow_udf``).
 
     Texts differ in length, so the session hands them over in batches of bounded
     bytes; a smaller bound set before stays.
     """
-    conf = SparkSession.active().conf
-    bound = conf.get(_BATCH_BYTES).rstrip("b")
-    if not bound.isdigit() or not 0 < int(bound) <= BATCH_BYTES:
-        conf.set(_BATCH_BYTES, str(BATCH_BYTES))
+    bound_batches(SparkSession.active())
     return F.arrow_udf(returns)
 
 
