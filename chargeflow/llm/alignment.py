@@ -28,9 +28,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from chargeflow.llm.chunks import ChunkMemory, chunk_texts, gather, ragged
+from chargeflow.llm.chunks import ChunkMemory, chunk_texts, gather, load_tokenizer, ragged
 from chargeflow.llm.pieces import MODEL_FILE, SPACE
 from chargeflow.llm.tables import bound_batches, read_table, written
 from chargeflow.llm.token_files import tokenizer_path
@@ -59,7 +58,7 @@ class TokenPair:
     """Two tokenizers, the bytes of their tokens, and what they make of chunks of text."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.a = Tokenizer.from_file(byte_path)
+        self.a = load_tokenizer(byte_path)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         alphabet, size = byte_alphabet(), self.a.get_vocab_size()
@@ -70,9 +69,9 @@ class TokenPair:
         self.len_b = np.fromiter(map(len, self.bytes_b), np.int64)
         self.memory = ChunkMemory(self.align)
 
-    def align(self, chunks: list[str]) -> list[tuple[int, int, int, np.ndarray, bytes] | None]:
+    def align(self, chunks: list[str]) -> list[tuple[int, int, int, bytes, bytes] | tuple[()]]:
         """Of each chunk (a space and some text): tokens of both kinds, groups, linked pairs as
-        ``a * size of b's vocabulary + b``, and the groups as text.  None if the tokens of
+        ``a * size of b's vocabulary + b``, and the groups as text.  Empty if the tokens of
         either kind don't spell the chunk."""
         both = list(zip([e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)],
                         self.b.encode([c[1:] for c in chunks], num_threads=1)))
@@ -94,13 +93,13 @@ class TokenPair:
         found, k = [], 0
         for good in spelled:
             if not good:
-                found.append(None)
+                found.append(())
                 continue
             groups = range(group_at[k], group_at[k + 1])
             text = ";".join([",".join(a_text[cuts_a[g]:cuts_a[g + 1]]) + "|" + ",".join(b_text[cuts_b[g]:cuts_b[g + 1]])
                              for g in groups])
             found.append((int(a_at[k + 1] - a_at[k]), int(b_at[k + 1] - b_at[k]), len(groups),
-                          pairs[link_at[a_at[k]]:link_at[a_at[k + 1]]].copy(), text.encode()))
+                          pairs[link_at[a_at[k]]:link_at[a_at[k + 1]]].tobytes(), text.encode()))
             k += 1
         return found
 
@@ -113,13 +112,13 @@ def token_pair(byte_path: str, piece_path: str) -> TokenPair:
 def aligned_texts(pair: TokenPair, texts: pa.Array) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]]:
     """For each slice of texts: facts of each text as in ``docs``, and its distinct linked pairs
     as place of the text, pair, and number of links."""
-    nothing = (0, 0, 0, np.zeros(0, np.int64), b"")
+    nothing = (0, 0, 0, b"", b"")
     for chunks, codes, first in chunk_texts(texts):
         known = pair.memory.look_up(chunks)
-        bad = np.array([k is None for k in known], bool)
+        bad = np.array([not k for k in known], bool)
         known = [k or nothing for k in known]
         parts, lines = [k[3] for k in known], [k[4] for k in known]
-        counts = np.array([k[:3] + (len(k[3]),) for k in known], np.int64).reshape(-1, 4)
+        counts = np.array([k[:3] + (len(k[3]) // 8,) for k in known], np.int64).reshape(-1, 4)
         # A text with a chunk that the tokens don't spell has none at all.
         spoilt = np.diff(np.concatenate(([0], np.cumsum(bad[codes])))[first]) > 0
         kept = np.repeat(~spoilt, np.diff(first))
@@ -130,7 +129,7 @@ def aligned_texts(pair: TokenPair, texts: pa.Array) -> Iterator[tuple[list[tuple
         docs = [(*numbers, hashlib.sha256(b";".join([lines[c] for c in shown[start:end]])).hexdigest()
                  if numbers[0] else "") for numbers, start, end in zip(facts, ends, ends[1:])]
         starts = np.concatenate(([0], np.cumsum(counts[:, 3])))
-        links, _ = gather(np.concatenate(parts or [nothing[3]]), starts, codes[kept])
+        links, _ = gather(np.frombuffer(b"".join(parts), np.int64), starts, codes[kept])
         size = len(pair.bytes_a) * len(pair.bytes_b)
         text_of = np.repeat(np.arange(len(docs)), [f[3] for f in facts])
         held, times = np.unique(text_of * size + links, return_counts=True)

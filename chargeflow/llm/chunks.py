@@ -7,15 +7,17 @@ White space of any other kind stays inside a chunk.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from chargeflow.llm.tables import text_bytes, text_slices
 
-#: A worker forgets what it knows of chunks beyond this many and learns them anew.
-REMEMBERED = 400_000
+#: A worker remembers the first chunks it meets, up to this many; frequent ones are among them.
+REMEMBERED = 300_000
 
 
 def chunk_texts(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
@@ -45,18 +47,20 @@ def chunk_texts(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.n
 
 
 class ChunkMemory:
-    """What ``learn`` finds out about chunks, kept for the life of a worker."""
+    """What ``learn`` finds out about chunks (never None), kept for the life of a worker."""
 
     def __init__(self, learn: Callable[[list[str]], list]):
         self.learn = learn
         self.known: dict[bytes, object] = {}
 
     def look_up(self, chunks: list[bytes]) -> list:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [c for c in chunks if c not in self.known]
-        self.known.update(zip(new, self.learn([c.decode() for c in new])))
-        return [self.known[c] for c in chunks]
+        found = [self.known.get(c) for c in chunks]
+        new = [n for n, value in enumerate(found) if value is None]
+        for n, value in zip(new, self.learn([chunks[n].decode() for n in new])):
+            found[n] = value
+            if len(self.known) < REMEMBERED:
+                self.known[chunks[n]] = value
+        return found
 
 
 def ragged(lists: list) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +71,19 @@ def ragged(lists: list) -> tuple[np.ndarray, np.ndarray]:
     return flat, starts
 
 
+def joined(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``ragged``, of 32-bit numbers given as bytes."""
+    starts = np.zeros(len(lists) + 1, np.int64)
+    np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)) // 4, out=starts[1:])
+    return np.frombuffer(b"".join(lists), np.uint32), starts
+
+
+def load_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that stays on the core of its task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(path)
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lists ``rows`` of a ragged array in a row, and where each starts (plus the end)."""
     counts = np.diff(starts)[rows]

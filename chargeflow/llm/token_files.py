@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,9 +32,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from chargeflow.llm.chunks import ChunkMemory, chunk_texts, gather, ragged
+from chargeflow.llm.chunks import ChunkMemory, chunk_texts, gather, joined, load_tokenizer
 from chargeflow.llm.tables import bound_batches, read_table, text_key, work_path, written
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -145,15 +145,15 @@ def read_segment(file: np.ndarray, start: int) -> tuple[pa.Array, np.ndarray, np
 
 @lru_cache(maxsize=4)
 def token_memory(path: str) -> ChunkMemory:
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     return ChunkMemory(lambda chunks: [
-        e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
 
 
 def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice of texts: the ids of all its texts, each ended by ``end_id``, and their counts."""
     for chunks, codes, first in chunk_texts(texts):
-        ids, ends = gather(*ragged(token_memory(path).look_up(chunks)), codes)
+        ids, ends = gather(*joined(token_memory(path).look_up(chunks)), codes)
         places = ends[first]
         yield np.insert(ids, places[1:], end_id), np.diff(places) + 1
 
