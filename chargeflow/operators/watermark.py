@@ -3,84 +3,35 @@
 The watermark a record sees is the greatest event time among records strictly
 earlier in arrival order, over all keys, minus a delay; NULL for the first
 record.  Records that share their arrival position (landing copies) do not see
-each other.  This is a running maximum over one global order, which a plain
-window function would compute in a single task.  Here it is a hierarchical
-prefix maximum instead:
-
-1. collapse records to distinct arrival positions ``(arrival, seq)``
-   (an aggregation, so a heavily copied record costs one row per map task);
-2. per coarse arrival bucket ``c`` (``coarse_ms`` wide) take the bucket maximum;
-   the prefix over buckets runs on a table of (time span / ``coarse_ms``) rows;
-3. inside a bucket, the prefix over distinct arrival milliseconds runs on at
-   most ``coarse_ms`` rows per bucket;
-4. inside one arrival millisecond, the prefix over blocks of ``seq_block``
-   sequence numbers runs on one row per block;
-5. inside one block, the prefix over ``seq`` runs on at most ``seq_block`` rows;
-
-and the watermark of a position is the greatest of its four prefixes.  A
-window partition holds at most one bucket's distinct milliseconds, one
-millisecond's blocks or one block's positions, so even a burst of uploads
-stamped with the same arrival millisecond is split; the result is exact.
+each other.  This is a running maximum over one global order, taken range by range
+(see ``chargeflow.operators.running``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeflow.operators.running import running_maxima
+from chargeflow.session import run_folder
+
 ON_TIME = "on_time"
 LATE = "late"
 DROPPED = "dropped"
 
 
 def arrival_watermark(df: DataFrame, event_col: str, arrival_col: str, seq_col: str | None,
-                      delay_ms: int = 0, out: str = "watermarkMs",
-                      coarse_ms: int = 60_000, initial: Column | None = None,
-                      seq_block: int = 65_536) -> DataFrame:
+                      delay_ms: int = 0, out: str = "watermarkMs") -> DataFrame:
     """Add ``out``: the watermark each row sees on arrival.
 
-    ``initial`` is an optional event time seen before the first row (for
-    example the maximum of earlier micro-batches); it counts as earlier than
-    every row.  ``seq_col`` may be None when ``arrival_col`` alone is a total
-    order (a topic offset).
+    ``seq_col`` may be None when ``arrival_col`` alone is a total order (a topic offset).  Rows
+    without a place in the order are left out.  The rows are written once, to a new folder under
+    the session's ``spark.checkpoint.dir``; pass only the columns that are needed.
     """
-    a = arrival_col
-    if seq_col is None:
-        df = df.withColumn("_seq", F.lit(0).cast("bigint"))
-    s = seq_col or "_seq"
-    # positions feed three prefix levels; stating the join keys' null checks here
-    # keeps the three branches identical, so Spark shuffles the raw rows once and
-    # reuses that exchange
-    bucket = F.col(a) - F.pmod(F.col(a), F.lit(coarse_ms).cast("bigint"))
-    positions = (df.where(F.col(a).isNotNull() & F.col(s).isNotNull() & bucket.isNotNull())
-                 .groupBy(a, s).agg(F.max(event_col).alias("_ev"))
-                 .withColumns({"_c": F.col(a) - F.pmod(F.col(a), F.lit(coarse_ms).cast("bigint")),
-                               "_b": F.col(s) - F.pmod(F.col(s), F.lit(seq_block).cast("bigint"))}))
-    per_block = positions.groupBy("_c", a, "_b").agg(F.max("_ev").alias("_ev_b"))
-    per_ms = per_block.groupBy("_c", a).agg(F.max("_ev_b").alias("_ev_ms"))
-    per_bucket = per_ms.groupBy("_c").agg(F.max("_ev_ms").alias("_ev_c"))
-
-    before = Window.unboundedPreceding
-    bucket_prefix = per_bucket.select(
-        "_c", F.max("_ev_c").over(Window.orderBy("_c").rowsBetween(before, -1)).alias("_p_c"))
-    ms_prefix = per_ms.select(
-        "_c", a, F.max("_ev_ms").over(
-            Window.partitionBy("_c").orderBy(a).rowsBetween(before, -1)).alias("_p_ms"))
-    block_prefix = per_block.select(
-        "_c", a, "_b", F.max("_ev_b").over(
-            Window.partitionBy(a).orderBy("_b").rowsBetween(before, -1)).alias("_p_b"))
-    seq_prefix = positions.select(
-        "_c", a, "_b", s, F.max("_ev").over(
-            Window.partitionBy(a, "_b").orderBy(s).rowsBetween(before, -1)).alias("_p_s"))
-
-    parts = [F.col("_p_c"), F.col("_p_ms"), F.col("_p_b"), F.col("_p_s")]
-    if initial is not None:
-        parts.append(initial)
-    wm = (seq_prefix.join(block_prefix, ["_c", a, "_b"]).join(ms_prefix, ["_c", a])
-          .join(bucket_prefix, "_c")
-          .select(a, s, (F.greatest(*parts) - F.lit(delay_ms).cast("bigint")).alias(out)))
-    out_df = df.join(wm, [a, s], "inner")
-    return out_df.drop("_seq") if seq_col is None else out_df
+    order = [c for c in (arrival_col, seq_col) if c]
+    placed = df.dropna(subset=order)
+    seen, _ = running_maxima(placed, order, {out: event_col}, run_folder(df.sparkSession, "watermark"))
+    return seen.withColumn(out, F.col(out) - F.lit(delay_ms).cast("bigint"))
 
 
 def lateness_class(wm: Column | str, end: Column | str, lateness_ms: int) -> Column:

@@ -96,7 +96,7 @@ def events_lateness_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     delayed = F.pmod(e, F.lit(10)) == 3
     ev = ev.withColumn("arrivalMs", F.col("ms") + F.when(
         delayed, (F.pmod(e, F.lit(7)) + 1) * SYNTHETIC_DELAY_MS).otherwise(0))
-    wm = arrival_watermark(ev, "ms", "arrivalMs", "event_id", coarse_ms=3_600_000)
+    wm = arrival_watermark(ev, "ms", "arrivalMs", "event_id")
     end = window_start("ms", DAY_MS) + DAY_MS
     return wm.select("event_id", "user_id", "ms", "arrivalMs", "watermarkMs",
                      lateness_class("watermarkMs", end, LATENESS_12H_MS).alias("lateness"))

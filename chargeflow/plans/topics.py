@@ -34,7 +34,6 @@ SAMPLE_TEXT_SCHEMA = T.StructType([
 
 TIME_FUNCTION = "epoch_ms_to_timestamp"
 MESSAGES_PER_BATCH = 100_000
-OFFSETS_PER_BUCKET = 1_048_576
 
 
 def register_time_function(spark: SparkSession, name: str = TIME_FUNCTION) -> str:
@@ -84,8 +83,7 @@ def decode_sample_text(messages: DataFrame) -> DataFrame:
 def on_time_messages(decoded: DataFrame, size_ms: int, delay_ms: int = 0) -> DataFrame:
     """Decoded messages with event time ``t`` that enter their window of ``size_ms``, by the
     watermark each one meets in offset order."""
-    seen = arrival_watermark(decoded, "t", "msgOffset", None, delay_ms=delay_ms,
-                             coarse_ms=OFFSETS_PER_BUCKET)
+    seen = arrival_watermark(decoded, "t", "msgOffset", None, delay_ms=delay_ms)
     return seen.where(accepted("watermarkMs", window_start("t", size_ms) + size_ms))
 
 

@@ -46,3 +46,11 @@ def test_network_load_names_both_ends_of_each_minute(spark, small_dir):
     load = device.network_minute_load(spark, small_dir)
     assert load.columns == ["uptTimeStart", "uptTimeEnd", "bills", "chargers", "totalDirectPower"]
     assert load.filter("uptTimeEnd = uptTimeStart + 60000").count() == load.count() > 0
+
+
+def test_watermark_scans_and_shuffles_the_rows_once(spark, small_dir):
+    from chargeflow.operators.running import range_maxima
+    from chargeflow.sources import tables
+
+    p = plan(range_maxima(tables.bms(spark, small_dir), ["arrivalMs", "ingestSeq"], {"seen": "uptTime"}))
+    assert p.count("FileScan") == 1 and p.count("Exchange") == 1

@@ -45,12 +45,10 @@ def brute_watermarks(rows):
 
 
 @SETTINGS
-@given(st.lists(row, min_size=1, max_size=25), st.integers(0, 5), st.integers(1, 7),
-       st.integers(1, 4))
-def test_watermark_matches_brute_force(spark, rows, copies, coarse_s, block):
+@given(st.lists(row, min_size=1, max_size=25), st.integers(0, 5))
+def test_watermark_matches_brute_force(spark, rows, copies):
     df = frame(spark, rows, copies)
-    got = arrival_watermark(df, "uptTime", "arrivalMs", "ingestSeq",
-                            coarse_ms=coarse_s * 1000, seq_block=block).collect()
+    got = arrival_watermark(df, "uptTime", "arrivalMs", "ingestSeq").collect()
     want = brute_watermarks([(r.ingestSeq, r.arrivalMs, r.id, None, r.uptTime)
                              for r in df.collect()])
     assert len(got) == df.count()
