@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.chunks import ChunkMemory, chunk_texts, gather, load_tokenizer, ragged
+from chargeflow.llm.chunks import ChunkMemory, byte_alphabet, chunk_texts, gather, load_tokenizer, ragged
 from chargeflow.llm.pieces import MODEL_FILE, SPACE
 from chargeflow.llm.tables import bound_batches, read_table, written
 from chargeflow.llm.token_files import tokenizer_path
@@ -47,13 +47,6 @@ _RUN_TYPES = ("run bigint, slot int, records binary, docs array<struct<doc_id:bi
               "n_groups:bigint,n_links:bigint,groups_sha256:string>>")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary: printable Latin-1
-    characters for themselves, the others by code points from 256 on."""
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {chr(b): b for b in own} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*own}))}
-
-
 class TokenPair:
     """Two tokenizers, the bytes of their tokens, and what they make of chunks of text."""
 

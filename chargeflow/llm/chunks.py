@@ -19,12 +19,18 @@ from chargeflow.llm.tables import text_bytes, text_slices
 #: A worker remembers the first chunks it meets, up to this many; frequent ones are among them.
 REMEMBERED = 300_000
 
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES | 32, np.arange(ord("a"), ord("z") + 1)) & (_BYTES < 128)
+_MARK = np.isin(_BYTES, list(b",.;:!?"))
 
-def chunk_texts(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+
+def chunk_texts(texts: pa.Array, marks_apart: bool = False) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
     """For each slice of texts: its distinct chunks, the chunks of its texts as places in
     that list, and where each text begins among them (plus the end).
 
-    Every text gets a space in front; null and empty texts have no chunk.
+    Every text gets a space in front; null and empty texts have no chunk.  With ``marks_apart``
+    a comma, full stop or the like right after an ASCII letter begins a chunk, for tokenizers that
+    never join the two.
     """
     for part in text_slices(texts):
         data, starts = text_bytes(part)
@@ -37,6 +43,8 @@ def chunk_texts(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.n
             continue
         begins = np.zeros(len(data) + 1, bool)
         begins[1:-2] = (data[1:-1] == 32) & (data[:-2] > 32) & (data[2:] > 32)
+        if marks_apart:
+            begins[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
         begins[starts] = True
         begins = np.flatnonzero(begins)
         coded = pa.LargeBinaryArray.from_buffers(
@@ -78,6 +86,13 @@ def joined(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(lists), np.uint32), starts
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: printable Latin-1
+    characters for themselves, the others by code points from 256 on."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in own} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*own}))}
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """A tokenizer that stays on the core of its task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

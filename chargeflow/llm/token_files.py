@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargeflow.llm.chunks import ChunkMemory, chunk_texts, gather, joined, load_tokenizer
+from chargeflow.llm.chunks import ChunkMemory, byte_alphabet, chunk_texts, gather, joined, load_tokenizer
 from chargeflow.llm.tables import bound_batches, read_table, text_key, work_path, written
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -143,16 +144,39 @@ def read_segment(file: np.ndarray, start: int) -> tuple[pa.Array, np.ndarray, np
     return pa.array(doc_ids, pa.int64(), mask=known == 0), counts, unpack_blocks(payload, starts)[:n]
 
 
+class WordTokenizer:
+    """Token ids of chunks.  Plain words, most of all chunks, go straight to the merge model, as
+    splitting and normalising leaves them as they are."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_alphabet().items()}
+
+    def learn(self, chunks: list[str]) -> list[bytes]:
+        found, others = [b""] * len(chunks), []
+        for n, chunk in enumerate(chunks):
+            word = chunk[1:]
+            if chunk[0] == " " and word.isalpha() and (
+                    word.isascii() or (word == word.lower() and unicodedata.is_normalized("NFC", word))):
+                spelled = word.lower().encode().decode("latin-1").translate(self.letters)
+                found[n] = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+            else:
+                others.append(n)
+        coded = self.tokenizer.encode_batch_fast([chunks[n] for n in others], add_special_tokens=False)
+        for n, encoding in zip(others, coded):
+            found[n] = array("I", encoding.ids).tobytes()
+        return found
+
+
 @lru_cache(maxsize=4)
 def token_memory(path: str) -> ChunkMemory:
-    tokenizer = load_tokenizer(path)
-    return ChunkMemory(lambda chunks: [
-        array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    return ChunkMemory(WordTokenizer(path).learn)
 
 
 def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice of texts: the ids of all its texts, each ended by ``end_id``, and their counts."""
-    for chunks, codes, first in chunk_texts(texts):
+    for chunks, codes, first in chunk_texts(texts, marks_apart=True):
         ids, ends = gather(*joined(token_memory(path).look_up(chunks)), codes)
         places = ends[first]
         yield np.insert(ids, places[1:], end_id), np.diff(places) + 1

@@ -38,7 +38,7 @@ def test_blocks_can_be_read_from_any_one_on():
     assert len(payload) < 2 * len(ids)
 
 
-ODD = st.text(st.sampled_from("aBé ñ́  \n\t'sS19,.<|>你　Σςİ"), max_size=40)
+ODD = st.text(st.sampled_from("aBéxÀ ñ́  \n\t'sS19,.<|>你　Σςİ"), max_size=40)
 
 
 @given(st.lists(ODD, min_size=1, max_size=5))
