@@ -111,15 +111,18 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
 
 
 def drain_to_files(stream: DataFrame, folder: str, name: str = "out", mode: str = "append",
-                   stop_after: int | None = None) -> DataFrame:
+                   stop_after: int | None = None, echo: bool = False) -> DataFrame:
     """Write every micro-batch under ``folder``/``name`` and return all of them.
 
-    A repeated micro-batch replaces its own files, so each row is there once.
+    A repeated micro-batch replaces its own files, so each row is there once.  ``echo`` also
+    prints the first rows of each micro-batch as it is written.
     """
     out = f"{folder}/{name}"
 
     def write(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if echo:
+            rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/batch={batch_id}").show(truncate=False)
 
     drain(stream, f"{folder}/{name}-checkpoint", write, mode, stop_after)
     spark = stream.sparkSession
