@@ -129,3 +129,17 @@ def drain_to_files(stream: DataFrame, folder: str, name: str = "out", mode: str
     if not child_names(spark, out):
         return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(f"{out}/batch=*")
+
+
+def drain_to_table(stream: DataFrame, keys: Sequence[str], folder: str, mode: str = "append",
+                   stop_after: int | None = None) -> DataFrame:
+    """Write every micro-batch of new or changed rows and return the newest row of each key.
+
+    A micro-batch holds a key at most once.  It only adds its own rows, whatever the table holds.
+    """
+    changes = drain_to_files(stream, folder, mode=mode, stop_after=stop_after)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/[^/]*$", 1).cast("long")
+    if not child_names(stream.sparkSession, f"{folder}/out"):
+        return changes
+    newest = F.max_by(F.struct(*[c for c in changes.columns if c not in keys]), "_batch").alias("_row")
+    return changes.withColumn("_batch", batch).groupBy(*keys).agg(newest).select(*keys, "_row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.operators.panes import accepted_rows, classify, lateness_panes, tick_panes
 from chargeflow.operators.windows import first_by
-from chargeflow.plans import jobs, topics
+from chargeflow.plans import jobs, live_metrics, topics
 from chargeflow.plans.bill import bill_minute_metrics_table
 from chargeflow.plans.device import device_metrics
 from chargeflow.sources.tables import BMS_SCHEMA, kv_writes
@@ -79,9 +79,9 @@ WINDOW_JOBS = {
         seen(s, d, 0, 300_000), ["id"], "soc", "maxSoc", ARRIVAL),
     jobs.device_window_first_seen_job: first_readings,
     jobs.device_minute_final_after_lateness: maxima(0, 300_000),
-    jobs.device_minute_delta_late_repair: metrics("maxKwhMeter", "minuteKwh"),
-    jobs.device_minute_metrics_stream_job: metrics("maxSoc", "maxT", "maxTCode", "maxKwhMeter",
-                                                   "minuteKwh"),
+    live_metrics.device_minute_delta_late_repair: metrics("maxKwhMeter", "minuteKwh"),
+    live_metrics.device_minute_metrics_stream_job: metrics("maxSoc", "maxT", "maxTCode",
+                                                           "maxKwhMeter", "minuteKwh"),
 }
 
 
@@ -170,31 +170,44 @@ def test_topic_scan_sets_messages_without_time_aside(spark, work_dir):
         1: "no time", 2: "empty", 3: "malformed"}
 
 
-def test_upsert_table_retries_compaction_and_deletes(spark, work_dir):
-    from chargeflow.streaming.upsert import UpsertTable
-
-    schema = "key STRING, value STRING, writeSeq BIGINT"
+def test_older_writes_never_bring_a_deleted_key_back(spark, work_dir):
+    """Writes are drawn for the test; they arrive in any order, a few per micro-batch."""
     rnd = random.Random(3)
-    writes = [(rnd.choice(["a", "b", " a", "A", "c"]), rnd.choice(["x", "y", None]), seq)
-              for seq in range(60)]
-    rnd.shuffle(writes)
-    batches = [writes[i:i + 7] for i in range(0, len(writes), 7)]
-    table = UpsertTable(spark, f"{work_dir}/t", ["key"], "writeSeq", schema, compact_every=3)
-    for n, rows in enumerate(batches):
-        table.apply(spark.createDataFrame(rows, schema), n)
-        if n == 4:
-            table.apply(spark.createDataFrame(rows, schema), n)
-    newest = {}
-    for key, value, seq in writes:
-        if key not in newest or seq > newest[key][1]:
-            newest[key] = (value, seq)
-    got = {r.key: (r.value, r.writeSeq) for r in table.current().collect()}
-    assert got == newest
+    writes = [(rnd.choice(["a", "b", " a", "A", "c"]), rnd.choice(["x", "y", None]), seq) for seq in range(60)]
+    arrivals = rnd.sample(range(60), 60)
+    rows = [(key, value, BASE + at, seq) for (key, value, seq), at in zip(writes, arrivals)]
+    spark.createDataFrame(rows, "key STRING, value STRING, writtenMs BIGINT, writeSeq BIGINT").write.parquet(
+        f"{work_dir}/kv_writes.parquet")
+    newest = {key: (value, seq) for key, value, seq in writes}
+    got = jobs.kv_snapshot_upsert_job(spark, work_dir, f"{work_dir}/job", rows_per_batch=9).collect()
+    assert {r.key: (r.value, r.writeSeq) for r in got} == {k: v for k, v in newest.items() if v[0] is not None}
+
+
+def test_a_late_reading_repairs_only_its_minute_and_the_next_metered_one(spark, work_dir):
+    """The readings are made up for the test: minutes 0 to 3, then a late one of minute 1."""
+    def arrive(name, *readings):
+        spark.createDataFrame([("A", BASE + minute * 60_000, at, at, 0.5, 30.0, "T01", meter)
+                               for minute, at, meter in readings],
+                              "id STRING, uptTime BIGINT, arrivalMs BIGINT, ingestSeq BIGINT, soc DOUBLE, "
+                              "tMax DOUBLE, tMaxCode STRING, kwhMeter DOUBLE").write.parquet(f"{work_dir}/in/{name}")
+
+    def table():
+        stream = spark.readStream.schema(spark.read.parquet(f"{work_dir}/in/*").schema).parquet(f"{work_dir}/in/*")
+        rows = live_metrics.charger_minutes(stream, f"{work_dir}/job").collect()
+        return [r.minuteKwh for r in sorted(rows, key=lambda r: r.uptTimeStart)]
+
+    arrive("first", (0, 1, 10.0), (1, 2, 11.0), (2, 3, None), (3, 4, 15.0), (4, 5, 16.0))
+    assert table() == [None, 1.0, None, 4.0, 1.0]
+    arrive("late", (1, 6, 12.0))
+    assert table() == [None, 2.0, None, 3.0, 1.0]
+    revised = spark.read.parquet(f"{work_dir}/job/out/batch=*").groupBy("uptTimeStart").count().collect()
+    assert sorted(((r.uptTimeStart - BASE) // 60_000, r["count"]) for r in revised) == [
+        (0, 1), (1, 2), (2, 1), (3, 2), (4, 1)]
 
 
 def test_stateful_bill_stream_resumes_after_stop(spark, small_dir, work_dir):
-    jobs.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000, stop_after=1)
-    committed = [n for n in child_names(spark, f"{work_dir}/checkpoint/commits") if n.isdigit()]
+    live_metrics.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000, stop_after=1)
+    committed = [n for n in child_names(spark, f"{work_dir}/out-checkpoint/commits") if n.isdigit()]
     assert committed == ["0"]
-    resumed = jobs.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000)
+    resumed = live_metrics.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000)
     assert bag(resumed.collect()) == bag(bill_minute_metrics_table(spark, small_dir).collect())
