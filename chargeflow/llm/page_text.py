@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from chargeflow.llm.tables import read_table, text_function
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span "
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark math q s samp small span "
                    "strike strong sub sup time tt u var".split())
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("button datalist head iframe math noscript object option script select style svg "
+HIDDEN = frozenset("annotation button datalist head iframe noscript object option script select style svg "
                    "template textarea title".split())
 #: A paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form "
@@ -35,6 +35,9 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 #: An open item ends where the next one begins, inside the list or table it belongs to.
 ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
          "td": ("td", "th"), "th": ("td", "th")}
+#: Lists and tables, which mostly are what their parent is.
+LISTED = frozenset("dd dl dt li ol table tbody td th thead tr ul".split())
+ARTICLE = frozenset(("article", "main"))
 LABEL = "data-main-text"
 
 
@@ -46,6 +49,8 @@ class Element:
     label: str | None
     text: int = 0
     linked: int = 0
+    #: The page has an article, and this element is neither in it nor around it.
+    outside: bool = False
 
 
 @dataclass
@@ -54,6 +59,8 @@ class _Open:
     element: int
     hidden: bool
     link: bool
+    inline: bool
+    formula: bool
 
 
 class PageTree(HTMLParser):
@@ -63,9 +70,24 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element(-1, "page", (), None)]
         self.blocks: list[list[tuple[int, str]]] = [[]]
-        self.open = [_Open("page", 0, False, False)]
+        self.open = [_Open("page", 0, False, False, False, False)]
         self.feed(html)
         self.close()
+        self._find_outside()
+
+    def _find_outside(self) -> None:
+        holders, within = set(), set()
+        for i, element in enumerate(self.elements):
+            if element.parent in within:
+                within.add(i)
+            elif element.tag in ARTICLE:
+                within.add(i)
+                above = element.parent
+                while above >= 0 and above not in holders:
+                    holders.add(above)
+                    above = self.elements[above].parent
+        for i, element in enumerate(self.elements):
+            element.outside = bool(within) and i not in within and i not in holders
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH:
@@ -83,12 +105,14 @@ class PageTree(HTMLParser):
             elif name == LABEL:
                 label = value
         element = top.element
-        if tag not in INLINE or words:
+        formula = top.formula or tag == "math"
+        inline = formula or tag in INLINE
+        if not inline:
             element = len(self.elements)
             self.elements.append(Element(top.element, tag, words, label))
-        if tag not in INLINE and self.blocks[-1]:
-            self.blocks.append([])
-        self.open.append(_Open(tag, element, top.hidden or tag in HIDDEN, top.link or tag == "a"))
+            if self.blocks[-1]:
+                self.blocks.append([])
+        self.open.append(_Open(tag, element, top.hidden or tag in HIDDEN, top.link or tag == "a", inline, formula))
 
     def handle_endtag(self, tag: str) -> None:
         self._end(tag)
@@ -98,7 +122,7 @@ class PageTree(HTMLParser):
         for depth in range(len(self.open) - 1, 0, -1):
             found = self.open[depth].tag
             if found == tag:
-                if any(x.tag not in INLINE for x in self.open[depth:]) and self.blocks[-1]:
+                if any(not x.inline for x in self.open[depth:]) and self.blocks[-1]:
                     self.blocks.append([])
                 del self.open[depth:]
                 return
@@ -123,7 +147,9 @@ def _signs(element: Element) -> tuple[str, ...]:
     length = "text:" + ("none" if not element.text else "short" if element.text < 40 else
                         "medium" if element.text < 160 else "long")
     links = ("links:most",) if element.linked * 2 > element.text else ()
-    return (f"tag:{element.tag}", length, *links, *element.words)
+    outside = ("outside",) if element.outside else ()
+    tag = () if element.tag in LISTED else (f"tag:{element.tag}",)
+    return (*tag, length, *links, *outside, *element.words)
 
 
 @dataclass
@@ -131,13 +157,14 @@ class PageModel:
     """Log odds of main content per sign, and how a parent's state decides its child's."""
 
     signs: dict[str, float] = field(default_factory=dict)
-    #: Chance of main content if the parent is not, and if it is.
+    #: Chance of main content if the parent is not, and if it is; lists and tables have their own.
     child: tuple[float, float] = (0.1, 0.9)
+    listed: tuple[float, float] = (0.01, 0.99)
     root: float = 0.7
 
     def main_chances(self, elements: list[Element]) -> list[float]:
         """Each element's probability of being main content, by sum-product over the tree."""
-        n, chance = len(elements), self.child
+        n, chances = len(elements), [self.listed if e.tag in LISTED else self.child for e in elements]
         odds = [math.exp(max(-30.0, min(30.0, sum(self.signs.get(s, 0.0) for s in _signs(e)))))
                 for e in elements]
         own = [(1 / (1 + o), o / (1 + o)) for o in odds]
@@ -145,7 +172,7 @@ class PageModel:
         message = [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
             off, on = below[i]
-            up = tuple((1 - c) * off + c * on for c in chance)
+            up = tuple((1 - c) * off + c * on for c in chances[i])
             total = up[0] + up[1]
             message[i] = up = (up[0] / total, up[1] / total)
             p = elements[i].parent
@@ -159,7 +186,7 @@ class PageModel:
             above = result[elements[i].parent]
             # Take the child's own message out of its parent's belief before passing it down.
             off, on = (1 - above) / message[i][0], above / message[i][1]
-            prior = (off * chance[0] + on * chance[1]) / (off + on)
+            prior = (off * chances[i][0] + on * chances[i][1]) / (off + on)
             off, on = below[i][0] * (1 - prior), below[i][1] * prior
             result[i] = on / (off + on)
         return result
@@ -171,7 +198,8 @@ def train_page_model(pages: Iterable[str]) -> PageModel:
     An element without the attribute has its parent's label.  Elements around all labelled
     ones may hold both kinds of text: they count as parents without main content only.
     """
-    seen, totals, children = (Counter(), Counter()), [0, 0], [[1, 1], [1, 1]]
+    seen, totals = (Counter(), Counter()), [0, 0]
+    children = {False: [[1, 1], [1, 1]], True: [[1, 1], [1, 1]]}
     for html in pages:
         elements, labels = PageTree(html).elements, []
         for e in elements:
@@ -179,12 +207,12 @@ def train_page_model(pages: Iterable[str]) -> PageModel:
             labels.append(int(e.label) if e.label is not None else above)
             if labels[-1] is None:
                 continue
-            children[above or 0][labels[-1]] += 1
+            children[e.tag in LISTED][above or 0][labels[-1]] += 1
             totals[labels[-1]] += 1
             seen[labels[-1]].update(set(_signs(e)))
     signs = {s: math.log((seen[1][s] + 0.5) / (totals[1] + 1)) - math.log((seen[0][s] + 0.5) / (totals[0] + 1))
              for s in set(seen[0]) | set(seen[1])}
-    return PageModel(signs, tuple(on / (off + on) for off, on in children))
+    return PageModel(signs, *[tuple(on / (off + on) for off, on in children[listed]) for listed in (False, True)])
 
 
 #: Class words that sites give to main content and to what surrounds it.
@@ -197,7 +225,7 @@ OTHER_NAMES = {
     "aside": ("sidebar", "side", "related", "widget", "recommended", "promo"),
     "div": ("ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "cookie", "notice", "consent",
             "popup", "modal", "alert", "share", "social", "newsletter", "subscribe", "tags"),
-    "section": ("comments", "comment", "discussion", "replies", "responses", "respond"),
+    "section": ("comments", "comment", "discussion", "replies", "responses", "respond", "thread", "disqus"),
     "form": ("search", "login", "signup", "form"),
 }
 
@@ -226,6 +254,7 @@ def labelled_pages(count: int = 600, seed: int = 3) -> Iterable[str]:
         for _ in range(draw.randint(1, 9)):
             blocks.append(draw.choice((f"<p>{text(1, draw.choice((6, 30, 90)))}</p>",) * 8 + (
                 f"<h2>{text(1, 8)}</h2>", f"<ul><li>{text(2, 20)}</li><li>{text(2, 20)}</li></ul>",
+                f"<ul><li><a href='/'>{text(1, 5)}</a></li><li><a href='/'>{text(1, 5)}</a></li></ul>",
                 f"<blockquote><p>{text(5, 40)}</p></blockquote>", f"<pre>{text(5, 40)}</pre>",
                 f"<table><tr><td>{text(1, 5)}</td><td>{text(1, 5)}</td></tr></table>")))
             if draw.random() < 0.35:
