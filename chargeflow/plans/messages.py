@@ -103,22 +103,24 @@ def charging_coerce_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
                      J.read(J.coerce_double, "HighestVoltage").alias("HighestVoltage"))
 
 
-def charging_mixed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charging time read from a 13-digit epoch (ms), a 10-digit epoch (s) or
-    RFC 3339 UTC text; other forms and offsets are rejected."""
-    df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
-                      ["UptTimeMs"])
-    v = F.col("f_UptTimeMs")
-    df = df.withColumn("_t", F.try_variant_get(v, "$", "string"))
-    k, t = F.col("k_UptTimeMs"), F.col("_t")
+def mixed_time(v: Column, k: Column) -> Column:
+    """The instant of a 13-digit epoch (ms), a 10-digit epoch (s) or RFC 3339 UTC text; else NULL."""
+    t = F.try_variant_get(v, "$", "string")
     digits = (F.when(J.is_integer(k) & ~t.startswith("-"), t)
               .when(J.is_string(k) & t.rlike(J.DIGITS_TEXT), t))
     n = digits.try_cast("bigint")
     from_epoch = (F.when(F.length(digits) == 13, F.timestamp_millis(n))
                   .when(F.length(digits) == 10, F.timestamp_seconds(n)))
-    from_text = F.when(J.is_string(k), rfc3339_utc_to_timestamp(t))
-    df = df.withColumn("uptTs", F.coalesce(from_epoch, from_text))
-    status = (F.when(v.isNull() | J.is_null(k), F.lit("missing"))
+    return F.coalesce(from_epoch, F.when(J.is_string(k), rfc3339_utc_to_timestamp(t)))
+
+
+def charging_mixed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charging time in any of its forms; other forms and offsets are rejected."""
+    df = _with_fields(topic_objects(spark, data_dir, CHARGING, readable_only=True),
+                      ["UptTimeMs"])
+    v = F.col("f_UptTimeMs")
+    df = df.withColumn("uptTs", J.read(mixed_time, "UptTimeMs"))
+    status = (F.when(v.isNull() | J.is_null(F.col("k_UptTimeMs")), F.lit("missing"))
               .when(F.col("uptTs").isNotNull(), F.lit("ok")).otherwise(F.lit("rejected")))
     return df.select("msgOffset", "uptTs", status.alias("status"))
 

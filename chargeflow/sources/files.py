@@ -17,26 +17,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_topic(values: DataFrame, path: str, value_col: str = "value") -> None:
+def write_topic(values: DataFrame, path: str, value_col: str = "value",
+                mode: str = "errorifexists") -> None:
     """Publish every row's ``value_col`` as one keyless message line in topic folder ``path``."""
-    values.select(F.col(value_col).alias("value")).write.mode("errorifexists").text(path)
+    values.select(F.col(value_col).alias("value")).write.mode(mode).text(path)
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Messages of a topic folder as ``msgKey, value``; the file transport has no keys."""
     return spark.read.text(path).select(F.lit(None).cast("string").alias("msgKey"), "value")
-
-
-def read_topic_stream(spark: SparkSession, path: str,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """A topic folder as a stream of ``value`` lines, from the earliest file."""
-    reader = spark.readStream.format("text")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
-
-
-def print_stream(df: DataFrame, checkpoint: str, rows: int = 20):
-    """Start printing a stream's rows as they arrive (the console sink)."""
-    return (df.writeStream.format("console").option("numRows", rows)
-            .option("truncate", "false").option("checkpointLocation", checkpoint).start())
