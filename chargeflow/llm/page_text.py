@@ -35,7 +35,7 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 #: An open item ends where the next one begins, inside the list or table it belongs to.
 ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
          "td": ("td", "th"), "th": ("td", "th")}
-#: Lists and tables, which mostly are what their parent is.
+#: Lists and tables, which are what their parent is unless their names say otherwise.
 LISTED = frozenset("dd dl dt li ol table tbody td th thead tr ul".split())
 ARTICLE = frozenset(("article", "main"))
 LABEL = "data-main-text"
@@ -148,8 +148,9 @@ def _signs(element: Element) -> tuple[str, ...]:
                         "medium" if element.text < 160 else "long")
     links = ("links:most",) if element.linked * 2 > element.text else ()
     outside = ("outside",) if element.outside else ()
-    tag = () if element.tag in LISTED else (f"tag:{element.tag}",)
-    return (*tag, length, *links, *outside, *element.words)
+    if element.tag in LISTED:
+        return (*outside, *element.words)
+    return (f"tag:{element.tag}", length, *links, *outside, *element.words)
 
 
 @dataclass
@@ -243,6 +244,8 @@ def labelled_pages(count: int = 600, seed: int = 3) -> Iterable[str]:
         label = f' class="{name}"' if tag == "div" or draw.random() < 0.6 else ""
         if kind in ("nav", "header") or draw.random() < 0.2:
             body = "<ul>" + "".join(f'<li><a href="/">{text(1, 3)}</a></li>' for _ in range(5)) + "</ul>"
+            if draw.random() < 0.5:
+                return f'<ul class="{name}" {LABEL}="0">{body[4:]}'
         elif kind == "section":
             body = "".join(f'<div class="comment"><p>{text(5, 60)}</p></div>' for _ in range(3))
         else:
