@@ -1,13 +1,14 @@
 """A quality classifier trained by co-training.
 
 One classifier reads the text, the other only the metadata.  In every round each one
-labels the unlabelled documents it is sure of, and the other learns from them.
+labels all unlabelled documents, and the other learns from a fresh draw of those it is sure of.
 Both are then calibrated on labelled documents kept apart, and their calibrated
 odds are combined to score all documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table, text_bytes, text_function, text_slices
+from chargeflow.llm.tables import read_table, text_bytes, text_function, text_slices, written
 
 TEXT_BINS = 512
 META_BINS = 256
@@ -47,8 +48,12 @@ def _meta_features(bins: pa.Array) -> np.ndarray:
 
 
 def _meta_bins(columns: tuple[str, ...]):
-    return F.array(*[F.pmod(F.xxhash64(F.lit(i), F.col(c).cast("string")), F.lit(META_BINS)).cast("int")
-                     for i, c in enumerate(columns)])
+    """Hashed values of the metadata columns, and size classes of the text and of its lines."""
+    size = F.length(F.coalesce("text", F.lit("")))
+    lines = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("\n")) + 1
+    values = [*map(F.col, columns), F.floor(2 * F.log2(size + 1)), F.floor(2 * F.log2(size / lines + 1))]
+    return F.array(*[F.pmod(F.xxhash64(F.lit(i), v.cast("string")), F.lit(META_BINS)).cast("int")
+                     for i, v in enumerate(values)])
 
 
 def _chance(logit: np.ndarray) -> np.ndarray:
@@ -88,35 +93,33 @@ class QualityModel:
         return _chance(a), _chance(b), _chance(a + b - self.prior)
 
 
-def co_train(text: np.ndarray, meta: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS,
-             sure: float = SURE) -> QualityModel:
-    """Train on rows labelled 0 or 1 and on unlabelled rows (-1).
+def sure_labels(x: np.ndarray, weights: np.ndarray, sure: float = SURE) -> np.ndarray:
+    """What a view makes of each row: 0 or 1, or -1 if it is not sure."""
+    chance = _chance(x @ weights[:-1] + weights[-1])
+    return np.where(chance >= sure, 1, np.where(chance <= 1 - sure, 0, -1))
 
-    A quarter of the labelled rows is kept apart for calibration.  If the labels
-    name one class only, or none, every document gets the share of good ones
-    (smoothed) as its score.
+
+def co_train(text: np.ndarray, meta: np.ndarray, labels: np.ndarray,
+             draw: Callable[[list[np.ndarray], int], tuple[np.ndarray, ...]], rounds: int = ROUNDS) -> QualityModel:
+    """Train on rows labelled 0 or 1 and on unlabelled ones.
+
+    ``draw(weights, round)`` gives features of unlabelled rows in both views and the labels that
+    each view, with these weights, is sure of (else -1).  A quarter of the labelled rows is kept
+    apart for calibration.  If the labels name one class only, or none, every document gets the
+    share of good ones (smoothed) as its score.
     """
-    labelled = np.flatnonzero(labels >= 0)
-    good = labels[labelled].sum()
-    prior = float(np.log((good + 1) / (len(labelled) - good + 1)))
+    good = labels.sum()
+    prior = float(np.log((good + 1) / (len(labels) - good + 1)))
     views = (text, meta)
-    held, train = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    if len(np.unique(labels[train])) < 2 or len(np.unique(labels[held])) < 2:
+    held = np.arange(len(labels)) % 4 == 0
+    if len(np.unique(labels[~held])) < 2 or len(np.unique(labels[held])) < 2:
         none = ((0.0, prior), (0.0, prior))
         return QualityModel(np.zeros(text.shape[1] + 1), np.zeros(meta.shape[1] + 1), none, prior)
-    pool = np.flatnonzero(labels < 0)
-    known = [labels.astype(np.float64), labels.astype(np.float64)]
-    for view in known:
-        view[held] = -1
-    for last in [False] * rounds + [True]:
-        weights = [_fit(x[y >= 0], y[y >= 0]) for x, y in zip(views, known)]
-        if last:
-            break
-        for i, (x, w) in enumerate(zip(views, weights)):
-            chance = _chance(x[pool] @ w[:-1] + w[-1])
-            other = known[1 - i]
-            new = pool[(np.maximum(chance, 1 - chance) >= sure) & (other[pool] < 0)]
-            other[new] = x[new] @ w[:-1] + w[-1] > 0
+    weights = [_fit(x[~held], labels[~held]) for x in views]
+    for n in range(rounds):
+        *new, by_text, by_meta = draw(weights, n)
+        weights = [_fit(np.concatenate([x[~held], more[told >= 0]]), np.concatenate([labels[~held], told[told >= 0]]))
+                   for x, more, told in zip(views, new, (by_meta, by_text))]
     scales = []
     for x, w in zip(views, weights):
         fitted = _fit((x[held] @ w[:-1] + w[-1])[:, None], labels[held].astype(np.float64))
@@ -124,33 +127,57 @@ def co_train(text: np.ndarray, meta: np.ndarray, labels: np.ndarray, rounds: int
     return QualityModel(*weights, tuple(scales), prior)
 
 
+def _fetched(rows: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
+    """Features of a bounded number of rows (``doc_id, text, bins``) in both views, and ``columns``."""
+    @text_function("binary")
+    def packed_features(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in text_features(texts)], pa.binary())
+
+    found = (rows.select("doc_id", packed_features(F.col("text")).alias("text"), "bins", *columns)
+             .orderBy("doc_id").toArrow())
+    text = np.frombuffer(b"".join(found["text"].to_pylist()), np.float32).reshape(-1, TEXT_BINS)
+    meta = _meta_features(found["bins"].combine_chunks()) if len(found) else np.zeros((0, META_BINS), np.float32)
+    return text, meta, *[found[c].to_numpy().astype(np.int64) for c in columns]
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, meta: tuple[str, ...] = ("lang", "source"),
-                        labelled_rows: int = 4000, pool_rows: int = 4000) -> QualityModel:
-    """Train on at most ``labelled_rows`` labelled and ``pool_rows`` unlabelled documents.
+                        labelled_rows: int = 4000, drawn_rows: int = 1000) -> QualityModel:
+    """Train on at most ``labelled_rows`` labelled documents and on all unlabelled ones.
 
-    Documents are picked by a hash of their id.  Rows without id or label, and documents
-    with contradicting labels, are left out.
+    In every round both views label every unlabelled document.  Of those a view is sure of, the
+    other learns from about ``drawn_rows`` of each class, drawn anew by a hash of the id.  Rows without
+    id or label, and documents with contradicting labels, are left out.
     """
-    picked = F.xxhash64(F.lit("pick"), "doc_id")
     clear = (labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
              .agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
              .filter("label = other").select("doc_id", "label"))
-    chosen = clear.orderBy(picked, "doc_id").limit(labelled_rows)
-    others = (docs.select("doc_id").filter("doc_id is not null")
-              .join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
-              .orderBy(picked, "doc_id").limit(pool_rows).withColumn("label", F.lit(-1)))
-    @text_function("binary")
-    def packed_features(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in text_features(texts)], pa.binary())
-
-    # At most labelled_rows + pool_rows ids, so they fit on every machine.
-    rows = (docs.join(F.broadcast(chosen.union(others)), "doc_id")
-            .select("doc_id", "label", packed_features(F.col("text")).alias("text"),
-                    _meta_bins(meta).alias("meta"))
-            .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
-    text = np.frombuffer(b"".join(rows["text"].to_pylist()), np.float32).reshape(-1, TEXT_BINS)
-    return co_train(text, _meta_features(rows["meta"].combine_chunks()) if len(rows) else
-                    np.zeros((0, META_BINS), np.float32), rows["label"].to_numpy().astype(np.int64))
+    chosen = clear.orderBy(F.xxhash64(F.lit("pick"), "doc_id"), "doc_id").limit(labelled_rows)
+    rows = docs.filter("doc_id is not null").select("doc_id", "text", _meta_bins(meta).alias("bins"))
+    # At most labelled_rows ids, so they fit on every machine.
+    labelled = rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    unlabelled = rows.join(labels.select("doc_id"), "doc_id", "left_anti")
+
+    def draw(weights: list[np.ndarray], n: int) -> tuple[np.ndarray, ...]:
+        @text_function("struct<by_text: int, by_meta: int>")
+        def told(texts: pa.Array, bins: pa.Array) -> pa.Array:
+            by_text = [sure_labels(text_features(part), weights[0]) for part in text_slices(texts, 1 << 20)]
+            by_meta = sure_labels(_meta_features(bins), weights[1])
+            return pa.StructArray.from_arrays([pa.array(np.concatenate([*by_text, by_meta[:0]]), pa.int32()),
+                                               pa.array(by_meta, pa.int32())], names=["by_text", "by_meta"])
+
+        sure = written(unlabelled.select("doc_id", told("text", "bins").alias("told")).select("doc_id", "told.*")
+                       .filter("by_text >= 0 or by_meta >= 0"), "sure_labels")
+        kinds = [(view, label) for view in ("by_text", "by_meta") for label in (0, 1)]
+        counts = sure.agg(*[F.count_if(F.col(view) == label) for view, label in kinds]).first()
+        place = F.pmod(F.xxhash64(F.lit(n), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        taken = {view: F.lit(-1) for view in ("by_text", "by_meta")}
+        for (view, label), count in zip(kinds, counts):
+            taken[view] = F.when((F.col(view) == label) & (place * count < drawn_rows), label).otherwise(taken[view])
+        drawn = sure.select("doc_id", *[x.alias(view) for view, x in taken.items()]).filter("by_text >= 0 or by_meta >= 0")
+        # About 4 * drawn_rows ids at most.
+        return _fetched(rows.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]), "by_text", "by_meta")
+
+    return co_train(*_fetched(labelled, "label"), draw)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, meta: tuple[str, ...] = ("lang", "source"),

@@ -138,9 +138,15 @@ def test_co_training_on_held_out_rows():
     text = (draw.normal(size=(1200, 5)) + truth[:, None]).astype(np.float32)
     meta = (draw.normal(size=(1200, 3)) + truth[:, None]).astype(np.float32)
     labels = np.where(np.arange(1200) < 200, truth, -1)
-    trained = quality_model.co_train(text, meta, labels)
+
+    def draw(weights, n):
+        pool = text[200:], meta[200:]
+        return *pool, *[quality_model.sure_labels(x, w) for x, w in zip(pool, weights)]
+
+    trained = quality_model.co_train(text[:200], meta[:200], labels[:200], draw)
     by_text, _, both = trained.score(text[200:], meta[200:])
     assert ((both > 0.5) == truth[200:]).mean() > 0.88
     assert ((both > 0.5) == truth[200:]).mean() >= ((by_text > 0.5) == truth[200:]).mean() - 0.01
-    for none in (np.full(1200, -1), np.where(labels >= 0, 1, -1)):
-        assert np.isfinite(quality_model.co_train(text, meta, none).score(text, meta)[2]).all()
+    for n in (0, 200):
+        untold = quality_model.co_train(text[:n], meta[:n], np.ones(n, int), draw)
+        assert np.isfinite(untold.score(text, meta)[2]).all()
