@@ -13,11 +13,10 @@ from chargeflow.session import run_folder
 from chargeflow.sources import tables
 from chargeflow.streaming.arrivals import STREAM, merge_arrivals
 from chargeflow.streaming.closed import closed_windows
-from chargeflow.streaming.replay import drain_to_files, open_replay
+from chargeflow.streaming.replay import ROWS_PER_BATCH, drain_to_files, open_replay
 
 HEATING_WINDOW_MS = 10 * MINUTE_MS
 HEATING_DELAY_MS = 120_000
-REPLAY_ROWS_PER_BATCH = 100_000
 BMS, METER = 0, 1
 
 
@@ -43,7 +42,7 @@ def heating_rates(readings: DataFrame, folder: str, stop_after: int | None = Non
 
 
 def battery_heating_rate_job(spark: SparkSession, data_dir: str, folder: str | None = None,
-                             rows_per_batch: int = REPLAY_ROWS_PER_BATCH, stop_after: int | None = None) -> DataFrame:
+                             rows_per_batch: int = ROWS_PER_BATCH, stop_after: int | None = None) -> DataFrame:
     """How fast each session's battery heats up in every 10 minutes; open windows wait for more."""
     folder = folder or run_folder(spark, "battery_heating_rate_job")
     stored = tables.bms(spark, data_dir)
@@ -69,7 +68,7 @@ def check_meter(bill: str, start: int, rows: list[Row]) -> Iterator[tuple]:
 
 
 def bill_meter_crosscheck_job(spark: SparkSession, data_dir: str, folder: str | None = None,
-                              rows_per_batch: int = REPLAY_ROWS_PER_BATCH, stop_after: int | None = None) -> DataFrame:
+                              rows_per_batch: int = ROWS_PER_BATCH, stop_after: int | None = None) -> DataFrame:
     """Meter readings that contradict the battery stream, by co-grouped minutes of each bill."""
     folder = folder or run_folder(spark, "bill_meter_crosscheck_job")
     streams = {}

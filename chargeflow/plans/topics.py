@@ -21,7 +21,7 @@ from chargeflow.session import run_folder
 from chargeflow.sources import tables
 from chargeflow.sources.topics import TopicSource, unreadable
 from chargeflow.streaming.eventtime import promote_event_time
-from chargeflow.streaming.replay import drain_to_files, open_replay, with_end_row
+from chargeflow.streaming.replay import ROWS_PER_BATCH, Replay, drain_to_files, open_replay, with_end_row
 
 SAMPLE_EPOCH_SCHEMA = T.StructType([
     T.StructField("UptTime", T.LongType()), T.StructField("UptTimeStr", T.StringType()),
@@ -33,7 +33,7 @@ SAMPLE_TEXT_SCHEMA = T.StructType([
     T.StructField("Hight", T.IntegerType()), T.StructField("AB", T.LongType())])
 
 TIME_FUNCTION = "epoch_ms_to_timestamp"
-MESSAGES_PER_BATCH = 100_000
+MESSAGES_PER_BATCH = ROWS_PER_BATCH
 
 
 def register_time_function(spark: SparkSession, name: str = TIME_FUNCTION) -> str:
@@ -129,8 +129,8 @@ FROM w WHERE wm IS NULL OR wm < t - t % 600000 + 600000 - 1 GROUP BY 1, 2
 
 
 def on_time_topic(spark: SparkSession, data_dir: str, folder: str, topic: str, decode,
-                  end_message: Column, size_ms: int, delay_ms: int = 0) -> str:
-    """Replay the messages of ``topic`` that enter their window; returns where they are.
+                  end_message: Column, size_ms: int, delay_ms: int = 0) -> Replay:
+    """The messages of ``topic`` that enter their window, prepared for replay.
 
     ``end_message`` is the text of a last message at time ``t``, which closes the windows that
     are open when the input ends and belongs to none of them.
@@ -143,7 +143,7 @@ def on_time_topic(spark: SparkSession, data_dir: str, folder: str, topic: str, d
                            F.coalesce("value", end_message).alias("value"))
 
     return open_replay(spark, f"{folder}/source", build, ["msgOffset"],
-                       topic_rows(spark, data_dir, topic), MESSAGES_PER_BATCH).data_path
+                       topic_rows(spark, data_dir, topic), MESSAGES_PER_BATCH)
 
 
 def sample_text_ten_second_max_job(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -152,11 +152,10 @@ def sample_text_ten_second_max_job(spark: SparkSession, data_dir: str, folder: s
     with UptTime declared as event time with a zero-delay watermark."""
     folder = folder or run_folder(spark, "sample_text_ten_second_max_job")
     end_time = F.date_format(ms_to_ntz("t"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    path = on_time_topic(spark, data_dir, folder, SAMPLE_TEXT, decode_sample_text,
-                         F.to_json(F.struct(end_time.alias("UptTime"))), 10_000)
-    TopicSource("table", path, SAMPLE_TEXT, SAMPLE_TEXT_SCHEMA, event_time="UptTime",
-                options={"maxFilesPerTrigger": "1"}).register(spark, "sample_text_stream",
-                                                              streaming=True)
+    replay = on_time_topic(spark, data_dir, folder, SAMPLE_TEXT, decode_sample_text,
+                           F.to_json(F.struct(end_time.alias("UptTime"))), 10_000)
+    TopicSource("table", replay.data_path, SAMPLE_TEXT, SAMPLE_TEXT_SCHEMA, event_time="UptTime",
+                options=replay.options()).register(spark, "sample_text_stream", streaming=True)
     windows = spark.sql("""
         SELECT unix_millis(window.start) AS windowStartMs, Name, max(Hight) AS maxHight
         FROM sample_text_stream GROUP BY window(UptTime, '10 seconds'), Name""")
@@ -184,11 +183,10 @@ def charging_topic_second_max_by_bill_job(spark: SparkSession, data_dir: str,
     event time with a 10 s watermark delay.
     """
     folder = folder or run_folder(spark, "charging_topic_second_max_by_bill_job")
-    path = on_time_topic(spark, data_dir, folder, CHARGING, decode_charging_time,
-                         F.to_json(F.struct(F.col("t").alias("UptTimeMs"))), 1_000, 10_000)
-    TopicSource("table", path, CHARGING, CHARGING_SCHEMA,
-                options={"maxFilesPerTrigger": "1"}).register(spark, "charging_stream",
-                                                              streaming=True)
+    replay = on_time_topic(spark, data_dir, folder, CHARGING, decode_charging_time,
+                           F.to_json(F.struct(F.col("t").alias("UptTimeMs"))), 1_000, 10_000)
+    TopicSource("table", replay.data_path, CHARGING, CHARGING_SCHEMA,
+                options=replay.options()).register(spark, "charging_stream", streaming=True)
     fn = register_time_function(spark)
     timed = spark.sql(f"SELECT {fn}(UptTimeMs) AS UptTimeMs, BillID, SOC FROM charging_stream")
     promote_event_time(timed, "UptTimeMs", 10).createOrReplaceTempView("charging_rowtime")

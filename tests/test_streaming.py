@@ -17,7 +17,7 @@ from chargeflow.plans.bill import bill_minute_metrics_table
 from chargeflow.plans.device import device_metrics
 from chargeflow.sources.tables import BMS_SCHEMA, kv_writes
 from chargeflow.streaming.fs import child_names
-from chargeflow.streaming.replay import drain, prepare_replay
+from chargeflow.streaming.replay import ROWS_PER_BATCH, drain, open_replay, prepare_replay
 from tests.helpers import bag
 
 BASE = 1_704_067_200_000
@@ -211,3 +211,23 @@ def test_stateful_bill_stream_resumes_after_stop(spark, small_dir, work_dir):
     assert committed == ["0"]
     resumed = live_metrics.bill_minute_metrics(spark, small_dir, work_dir, rows_per_batch=2_000)
     assert bag(resumed.collect()) == bag(bill_minute_metrics_table(spark, small_dir).collect())
+
+
+def test_a_micro_batch_reads_several_files_of_one_arrival_range(spark, work_dir):
+    rows = spark.range(1_000).repartition(5)
+    replay = prepare_replay(rows, f"{work_dir}/src", ["id"], batches=3, files_per_batch=4)
+    spans = []
+
+    def note(batch, batch_id):
+        spans.append(batch.agg(F.min("id"), F.max("id"), F.count("id")).first())
+
+    drain(replay.stream(spark), f"{work_dir}/ck", note)
+    assert len(spans) == replay.batches == 3
+    assert sum(n for _, _, n in spans) == 1_000
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_a_few_hundred_thousand_rows_are_one_micro_batch(spark, work_dir):
+    rows = spark.range(250_000)
+    replay = open_replay(spark, work_dir, lambda: rows, ["id"], rows, ROWS_PER_BATCH)
+    assert (replay.batches, replay.files_per_batch) == (1, 3)
