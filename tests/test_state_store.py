@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from chargeflow.plans import session_checks
+from chargeflow.plans import live_metrics, session_checks
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 JOBS = [
     session_checks.battery_heating_rate_job,
+    live_metrics.bill_minute_metrics,
 ]
 
 
