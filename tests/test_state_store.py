@@ -11,6 +11,7 @@ PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 JOBS = [
     session_checks.battery_heating_rate_job,
     live_metrics.bill_minute_metrics,
+    session_checks.bill_meter_crosscheck_job,
 ]
 
 
