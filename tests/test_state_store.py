@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeflow.plans import live_metrics, session_checks
+from chargeflow.plans import clean_topic, live_metrics, session_checks
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -12,6 +12,7 @@ JOBS = [
     session_checks.battery_heating_rate_job,
     live_metrics.bill_minute_metrics,
     session_checks.bill_meter_crosscheck_job,
+    clean_topic.charging_topic_clean_job,
 ]
 
 
