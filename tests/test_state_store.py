@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeflow.plans import clean_topic, live_metrics, session_checks
+from chargeflow.plans import bill_panes, clean_topic, live_metrics, session_checks
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -13,6 +13,7 @@ JOBS = [
     live_metrics.bill_minute_metrics,
     session_checks.bill_meter_crosscheck_job,
     clean_topic.charging_topic_clean_job,
+    bill_panes.bill_minute_panes_job,
 ]
 
 
