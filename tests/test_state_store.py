@@ -14,6 +14,7 @@ JOBS = [
     session_checks.bill_meter_crosscheck_job,
     clean_topic.charging_topic_clean_job,
     bill_panes.bill_minute_panes_job,
+    live_metrics.device_minute_delta_late_repair,
 ]
 
 
