@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeflow.plans import bill_panes, clean_topic, live_metrics, session_checks
+from chargeflow.plans import bill_panes, clean_topic, jobs, live_metrics, session_checks
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -15,6 +15,7 @@ JOBS = [
     clean_topic.charging_topic_clean_job,
     bill_panes.bill_minute_panes_job,
     live_metrics.device_minute_delta_late_repair,
+    jobs.device_minute_early_firing_job,
 ]
 
 
