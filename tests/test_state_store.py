@@ -17,6 +17,7 @@ JOBS = [
     live_metrics.device_minute_delta_late_repair,
     jobs.device_minute_early_firing_job,
     jobs.device_minute_lateness_panes_job,
+    live_metrics.device_minute_metrics_stream_job,
 ]
 
 
