@@ -18,6 +18,7 @@ JOBS = [
     jobs.device_minute_early_firing_job,
     jobs.device_minute_lateness_panes_job,
     live_metrics.device_minute_metrics_stream_job,
+    jobs.device_window_first_seen_job,
 ]
 
 
