@@ -155,7 +155,6 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, meta: tuple[str, ...
     rows = docs.filter("doc_id is not null").select("doc_id", "text", _meta_bins(meta).alias("bins"))
     # At most labelled_rows ids, so they fit on every machine.
     labelled = rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    unlabelled = rows.join(labels.select("doc_id"), "doc_id", "left_anti")
 
     def draw(weights: list[np.ndarray], n: int) -> tuple[np.ndarray, ...]:
         @text_function("struct<by_text: int, by_meta: int>")
@@ -165,8 +164,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, meta: tuple[str, ...
             return pa.StructArray.from_arrays([pa.array(np.concatenate([*by_text, by_meta[:0]]), pa.int32()),
                                                pa.array(by_meta, pa.int32())], names=["by_text", "by_meta"])
 
-        sure = written(unlabelled.select("doc_id", told("text", "bins").alias("told")).select("doc_id", "told.*")
+        sure = written(rows.select("doc_id", told("text", "bins").alias("told")).select("doc_id", "told.*")
                        .filter("by_text >= 0 or by_meta >= 0"), "sure_labels")
+        # Labelled documents go only here, so that the join moves ids and no texts.
+        sure = sure.join(labels.select("doc_id"), "doc_id", "left_anti")
         kinds = [(view, label) for view in ("by_text", "by_meta") for label in (0, 1)]
         counts = sure.agg(*[F.count_if(F.col(view) == label) for view, label in kinds]).first()
         place = F.pmod(F.xxhash64(F.lit(n), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
