@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from chargeflow.plans import bill_panes, clean_topic, jobs, live_metrics, session_checks
@@ -28,3 +30,10 @@ def test_job_runs_with_the_default_state_store(spark, small_dir, job):
     session.conf.set(PROVIDER, DEFAULT_STORE)
     assert job(session, small_dir).count() > 0
     assert session.conf.get(PROVIDER) == DEFAULT_STORE
+
+
+def test_micro_batch_saves_only_changed_state(spark, small_dir, work_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "false")
+    jobs.kv_snapshot_upsert_job(session, small_dir, folder=work_dir)
+    assert list(Path(work_dir, "out-checkpoint", "state").rglob("*.changelog"))
