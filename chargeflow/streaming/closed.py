@@ -16,6 +16,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from chargeflow.operators.watermark import accepted
 from chargeflow.functions.time import window_start
 from chargeflow.streaming.arrivals import WATERMARK
+from chargeflow.streaming.stateful import transform_with_state
 
 
 class ClosedWindows(StatefulProcessor):
@@ -70,4 +71,4 @@ def closed_windows(merged: DataFrame, key: str, time_col: str, size_ms: int, col
     rows = rows.withColumn("_ts", F.timestamp_millis("_met")).withWatermark("_ts", "1 milliseconds")
     kept = T.StructType([rows.schema[c] for c in (*columns, "_start")])
     output = T.StructType.fromDDL(schema)
-    return rows.groupBy(key).transformWithState(ClosedWindows(logic, kept, output, size_ms), output, "Append", "EventTime")
+    return transform_with_state(rows.groupBy(key), ClosedWindows(logic, kept, output, size_ms), output, "EventTime")
