@@ -22,6 +22,7 @@ from chargeflow.session import run_folder
 from chargeflow.sources.files import write_topic
 from chargeflow.streaming.fs import child_names
 from chargeflow.streaming.replay import drain
+from chargeflow.streaming.stateful import transform_with_state
 
 MALFORMED, REPEAT, NO_TIME, NO_BILL, CLEAN = "malformed", "repeat", "no_time", "no_bill", "clean"
 SORTED_SCHEMA = ("msgOffset BIGINT, outcome STRING, UptTimeMs BIGINT, BillID STRING, SOC DOUBLE, "
@@ -73,7 +74,7 @@ def sort_messages(messages: DataFrame) -> DataFrame:
     clean = F.col("outcome") == CLEAN
     df = df.select("message", "msgOffset", "outcome", *[F.when(clean, F.col(c)).alias(c) for c in CHARGING_FIELDS],
                    F.when(~clean, F.col("value")).alias("value"))
-    return df.groupBy("message").transformWithState(MarkRepeats(), SORTED_SCHEMA, "Append", "None")
+    return transform_with_state(df.groupBy("message"), MarkRepeats(), SORTED_SCHEMA, "None")
 
 
 def clean_topic(messages: DataFrame, folder: str, stop_after: int | None = None) -> DataFrame:
