@@ -231,3 +231,8 @@ def test_a_few_hundred_thousand_rows_are_one_micro_batch(spark, work_dir):
     rows = spark.range(250_000)
     replay = open_replay(spark, work_dir, lambda: rows, ["id"], rows, ROWS_PER_BATCH)
     assert (replay.batches, replay.files_per_batch) == (1, 3)
+
+
+def test_window_jobs_write_only_the_columns_they_use(spark, data_dir, work_dir):
+    stream = jobs.accepted_readings(spark, data_dir, work_dir, ROWS_PER_BATCH)
+    assert set(stream.columns) == {*ARRIVAL, "id", "uptTime", "soc", "watermarkMs", "lateness"}
