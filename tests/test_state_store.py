@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from chargeflow.plans import bill_panes, clean_topic, jobs, live_metrics, session_checks
+from chargeflow.streaming.replay import drain, prepare_replay
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -37,3 +38,13 @@ def test_micro_batch_saves_only_changed_state(spark, small_dir, work_dir):
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "false")
     jobs.kv_snapshot_upsert_job(session, small_dir, folder=work_dir)
     assert list(Path(work_dir, "out-checkpoint", "state").rglob("*.changelog"))
+
+
+def test_rows_of_the_state_are_not_counted(spark, work_dir):
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    session, seen = spark.newSession(), []
+    session.conf.set(counting, "true")
+    stream = prepare_replay(session.range(10), work_dir, ["id"], 1).stream(session)
+    drain(stream, f"{work_dir}/checkpoint", lambda rows, _: seen.append(rows.sparkSession.conf.get(counting)))
+    assert seen == ["false"]
+    assert session.conf.get(counting) == "true"
